@@ -6,7 +6,7 @@ whole-stage code generation with no Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that the CSV loader reads as a missing value (besides the empty
@@ -61,65 +61,92 @@ def canonical_integer(text: Column) -> Column:
     return F.when(negative & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
-def shortest_double_text(value: Column) -> Column:
-    """The shortest text that reads back as the same double.
+SCI_PATTERN = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
-    Plain notation with a decimal point for magnitudes from 1e-4 up to 1e16
-    (``1200.5``, ``1000.0``, ``0.0001``), exponent notation beyond
-    (``1e+16``, ``1.5e-05``).  Spark prints doubles with the JVM's shortest
-    digits but switches to exponent notation already at 1e7 and below 1e-3;
-    the exponent form is rewritten here.
-    """
-    js = value.cast("string")
-    sci = F.regexp_extract(js, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", 0) != ""
-    sign = F.regexp_extract(js, r"^(-?)", 1)
-    lead = F.regexp_extract(js, r"^-?([0-9])\.", 1)
-    rest = F.regexp_extract(js, r"^-?[0-9]\.([0-9]+)E", 1)
-    exp = F.regexp_extract(js, r"E(-?[0-9]+)$", 1).cast("int")
-    stripped = F.regexp_replace(F.concat(lead, rest), "0+$", "")
+
+def _double_text(j: Column) -> Column:
+    """Rewrite the JVM's text of a double in the shortest plain or exponent form."""
+    sign = F.regexp_extract(j, SCI_PATTERN, 1)
+    stripped = F.regexp_replace(
+        F.concat(F.regexp_extract(j, SCI_PATTERN, 2), F.regexp_extract(j, SCI_PATTERN, 3)), "0+$", ""
+    )
+    exp = F.regexp_extract(j, SCI_PATTERN, 4).cast("int")
     digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
-    n = F.length(digits)
+    size = F.length(digits)
     plain_big = F.concat(
         sign,
         F.rpad(digits, exp + 1, "0"),
         F.lit("."),
-        F.when(n > exp + 1, digits.substr(exp + 2, F.lit(10_000))).otherwise(F.lit("0")),
+        F.when(size > exp + 1, digits.substr(exp + 2, F.lit(10_000))).otherwise(F.lit("0")),
     )
     plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     exponent = F.concat(
         sign,
         F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(10_000)))).otherwise(F.lit("")),
+        F.when(size > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(10_000)))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(exp).cast("string"), 2, "0"),
     )
     return (
-        F.when(~sci, js)
+        F.when(~j.contains("E"), j)
         .when((exp >= 0) & (exp < 16), plain_big)
         .when((exp < 0) & (exp >= -4), plain_small)
         .otherwise(exponent)
     )
 
 
-def normalize_numeric_cell(cell: Column | str) -> Column:
-    """Number-like cell text as a canonical number, other text unchanged.
-
-    Commas are removed; if what is left, ignoring outer white space, is an
-    integer it becomes plain digits (``'007'`` -> ``'7'``, ``'1,200'`` ->
-    ``'1200'``); if it is a decimal or exponent number it becomes the
-    shortest text of the double (``'1,200.50'`` -> ``'1200.5'``, ``'1e3'`` ->
-    ``'1000.0'``).  Cells holding ``_``, empty cells and any other text stay
-    exactly as they were.
+def normalize_numeric_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Number-like cell text as canonical numbers, other text unchanged.
+
+    For each of ``columns``: commas are removed; if what is left, ignoring
+    outer white space, is an integer it becomes plain digits (``'007'`` ->
+    ``'7'``, ``'1,200'`` -> ``'1200'``); if it is a decimal or exponent
+    number it becomes the shortest text that reads back as the same double,
+    in plain notation with a decimal point for magnitudes from 1e-4 up to
+    1e16 (``'1,200.50'`` -> ``'1200.5'``, ``'1e3'`` -> ``'1000.0'``) and in
+    exponent notation beyond (``'1e+16'``, ``'1.5e-05'``).  Cells holding
+    ``_``, empty cells and any other text stay exactly as they were.
+
+    Spark prints doubles with the JVM's shortest digits but switches to
+    exponent notation already at 1e7 and below 1e-3, so that form is
+    rewritten.  The cells of a row are packed into one array and normalised
+    by a single ``transform`` lambda in three passes, so each intermediate
+    value is computed once per cell and the expression is not repeated per
+    column (nine copies of it exceed the JVM's method size limit in
+    generated code).
     """
-    c = _col(cell)
-    bare = F.regexp_replace(F.regexp_replace(c, ",", ""), OUTER_SPACE_PATTERN, "")
-    keep = c.isNull() | c.contains("_") | (bare == "")
-    return (
-        F.when(keep, c)
-        .when(is_integer_text(bare), canonical_integer(bare))
-        .when(is_number_text(bare), shortest_double_text(bare.cast("double")))
-        .otherwise(c)
+    cells = F.array(*[F.col(f"`{c}`") for c in columns])
+    bare = F.transform(
+        cells,
+        lambda x: F.struct(
+            x.alias("c"), F.regexp_replace(F.regexp_replace(x, ",", ""), OUTER_SPACE_PATTERN, "").alias("b")
+        ),
+    )
+    kinds = F.transform(
+        bare,
+        lambda s: F.struct(
+            s["c"].alias("c"),
+            s["b"].alias("b"),
+            F.when(s["c"].isNull() | s["c"].contains("_") | (s["b"] == ""), F.lit(0))
+            .when(is_integer_text(s["b"]), F.lit(1))
+            .when(is_number_text(s["b"]), F.lit(2))
+            .otherwise(F.lit(0))
+            .alias("k"),
+        ),
+    )
+    done = F.transform(
+        kinds,
+        lambda s: F.when(s["k"] == 1, canonical_integer(s["b"]))
+        .when(s["k"] == 2, _double_text(s["b"].cast("double").cast("string")))
+        .otherwise(s["c"]),
+    )
+    packed = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in columns], done.alias("_cells"))
+    return packed.select(
+        *[
+            F.col("_cells")[columns.index(c)].alias(c) if c in columns else F.col(f"`{c}`")
+            for c in df.columns
+        ]
     )
 
 

@@ -52,9 +52,7 @@ def sheet_records(exports: DataFrame, books: DataFrame) -> DataFrame:
 
 def normalized(records: DataFrame) -> DataFrame:
     """Records with every ledger cell number-normalised."""
-    return records.select(
-        *[X.normalize_numeric_cell(F.col(f"`{c}`")).alias(c) if c in LEDGER_COLUMNS else F.col(c) for c in records.columns]
-    )
+    return X.normalize_numeric_columns(records, LEDGER_COLUMNS)
 
 
 def current_records(exports: DataFrame, books: DataFrame) -> DataFrame:

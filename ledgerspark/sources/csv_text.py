@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.operators.spread import spread
+
 GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType(), True), True)
 
 
@@ -47,4 +49,4 @@ def current_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_grids(chunks: DataFrame) -> DataFrame:
     """Snapshot chunks with their parsed grid in ``values``."""
-    return chunks.withColumn("values", csv_grid("body"))
+    return spread(chunks).withColumn("values", csv_grid("body"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.spread import spread
 from ledgerspark.schema import LEDGER_COLUMNS
 
 DUPLICATE_HEADER = "duplicate_header"
@@ -95,7 +96,7 @@ def grid_records(
         )
         checked = grids
         bound_header = F.when(bad, failure).otherwise(header)
-    exploded = checked.select(
+    exploded = spread(checked).select(
         *keep,
         bound_header.alias("_header"),
         F.posexplode(F.slice(F.col("values"), 2, F.greatest(F.size("values") - 1, F.lit(1)))).alias("_pos", "_cells"),
