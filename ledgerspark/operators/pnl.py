@@ -51,34 +51,31 @@ def type_dimension(ledger: DataFrame) -> DataFrame:
     return ledger.select("type").distinct().withColumn("binary_type", C.type_label("type"))
 
 
-def pnl(
-    labelled: DataFrame,
-    keys: list[str],
-    split_null: list[str] | None = None,
-) -> DataFrame:
-    """Expenses, income and savings per group of ``keys``.
-
-    ``labelled`` holds classified rows with ``binary_type``.  Each side is an
-    exact sum rounded to cents, 0 when the side has no non-NULL cost, and
-    savings is the rounded difference of the rounded sides.
+def pnl_sums(labelled: DataFrame, keys: list[str], split_null: list[str] | None = None) -> DataFrame:
+    """Exact expense and income sums per group; the aggregation step of ``pnl``.
 
     ``split_null`` names keys whose NULL values do not join the two sides:
     when any of them is NULL the expense rows and the income rows form
-    separate groups, giving ``(expenses, 0, -expenses)`` and
-    ``(0, income, income)``; identical rows then merge.
+    separate groups (an extra ``_side`` key holds the label).
     """
     is_exp = F.col("binary_type") == C.EXPENSES
     is_inc = F.col("binary_type") == C.INCOME
     group_cols: list[Column] = [F.col(k) for k in keys]
+    side = F.lit(None).cast("string")
     if split_null:
         any_null = F.lit(False)
         for k in split_null:
             any_null = any_null | F.col(k).isNull()
-        group_cols.append(F.when(any_null, F.col("binary_type")).alias("_side"))
-    totals = labelled.groupBy(*group_cols).agg(
+        side = F.when(any_null, F.col("binary_type"))
+    group_cols.append(side.alias("_side"))
+    return labelled.groupBy(*group_cols).agg(
         M.exact_sum("cost", is_exp).alias("_exp"),
         M.exact_sum("cost", is_inc).alias("_inc"),
     )
+
+
+def pnl_finish(totals: DataFrame, keys: list[str], split_null: list[str] | None = None) -> DataFrame:
+    """Rounded sides, 0 for a missing side, savings; identical split rows merge."""
     zero = F.lit(0).cast(M.MONEY)
     exp = F.coalesce(M.cents("_exp"), zero)
     inc = F.coalesce(M.cents("_inc"), zero)
@@ -88,9 +85,20 @@ def pnl(
         inc.cast("double").alias("income"),
         M.cents(inc - exp).cast("double").alias("savings"),
     )
-    if split_null:
-        out = out.distinct()
-    return out
+    return out.distinct() if split_null else out
+
+
+def pnl(labelled: DataFrame, keys: list[str], split_null: list[str] | None = None) -> DataFrame:
+    """Expenses, income and savings per group of ``keys``.
+
+    ``labelled`` holds classified rows with ``binary_type``.  Each side is an
+    exact sum rounded to cents, 0 when the side has no non-NULL cost, and
+    savings is the rounded difference of the rounded sides.  With
+    ``split_null``, a group with a NULL in one of those keys gives
+    ``(expenses, 0, -expenses)`` and ``(0, income, income)`` as separate
+    rows, and identical rows merge.
+    """
+    return pnl_finish(pnl_sums(labelled, keys, split_null), keys, split_null)
 
 
 def monthly_pnl(ledger: DataFrame, dimension: DataFrame | None = None) -> DataFrame:

@@ -178,11 +178,17 @@ WHERE l.last_load_at IS NULL OR l.last_load_at < s.latest_snapshot_at
 def load_gaps(runs: DataFrame) -> DataFrame:
     """Gaps longer than the warning threshold between a book's successive loads.
 
-    Repeated records and equal finish times count once.  The window runs
-    over one book's distinct load times, which is the book's run history,
-    not its ledger rows.
+    Repeated records and equal finish times count once.
+    """
+    return gaps_between(completed_loads(runs).select("book_id", "finished_at").distinct())
+
+
+def gaps_between(loads: DataFrame) -> DataFrame:
+    """Over-threshold gaps between successive distinct load times of each book.
+
+    The window runs over one book's distinct load times, which is the
+    book's run history, not its ledger rows.
     """
-    loads = completed_loads(runs).select("book_id", "finished_at").distinct()
     window = Window.partitionBy("book_id").orderBy("finished_at")
     paired = loads.select(
         "book_id",
