@@ -86,7 +86,7 @@ def _double_text(j: Column) -> Column:
         F.when(size > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(10_000)))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")),
     )
     return (
         F.when(~j.contains("E"), j)
