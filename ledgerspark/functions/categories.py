@@ -33,22 +33,34 @@ INCOME = "INCOME"
 UNASSIGNED = "UNASSIGNED"
 
 
+# The tests below are plain IN lists so that a filter on them reaches the
+# parquet reader.  A NULL type gives NULL, which a filter or CASE treats as
+# false; use ``is_unassigned`` for the negation.
+
+
+def _col(type_col: Column | str) -> Column:
+    return F.col(type_col) if isinstance(type_col, str) else type_col
+
+
 def is_expense(type_col: Column | str = "type") -> Column:
-    """True when the type is exactly an expense word; NULL type gives false."""
-    c = F.col(type_col) if isinstance(type_col, str) else type_col
-    return F.coalesce(c.isin(EXPENSE_TYPES), F.lit(False))
+    """The type is exactly an expense word."""
+    return _col(type_col).isin(EXPENSE_TYPES)
 
 
 def is_income(type_col: Column | str = "type") -> Column:
-    """True when the type is exactly an income word; NULL type gives false."""
-    c = F.col(type_col) if isinstance(type_col, str) else type_col
-    return F.coalesce(c.isin(INCOME_TYPES), F.lit(False))
+    """The type is exactly an income word."""
+    return _col(type_col).isin(INCOME_TYPES)
 
 
 def is_listed(type_col: Column | str = "type") -> Column:
-    """True when the type is one of the thirteen listed words."""
-    c = F.col(type_col) if isinstance(type_col, str) else type_col
-    return F.coalesce(c.isin(LISTED_TYPES), F.lit(False))
+    """The type is one of the thirteen listed words."""
+    return _col(type_col).isin(LISTED_TYPES)
+
+
+def is_unassigned(type_col: Column | str = "type") -> Column:
+    """The type is NULL or not one of the listed words; never NULL itself."""
+    c = _col(type_col)
+    return c.isNull() | ~c.isin(LISTED_TYPES)
 
 
 def type_label(type_col: Column | str = "type") -> Column:

@@ -29,7 +29,7 @@ OUTLIER_MAD_FACTOR = 10
 
 def unassigned_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type values outside both lists, with their rows, books and money."""
-    rows = read_ledger(spark, data_dir).where(~C.is_listed("type"))
+    rows = read_ledger(spark, data_dir).where(C.is_unassigned("type"))
     return rows.groupBy("type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("book_id").alias("books"),
@@ -62,7 +62,7 @@ def near_miss_types(spark: SparkSession, data_dir: str) -> DataFrame:
     The row counts are aggregated first, so the Unicode normalisation (the
     only Python step) runs once per distinct spelling, not once per row.
     """
-    rows = read_ledger(spark, data_dir).where(F.col("type").isNotNull() & ~C.is_listed("type"))
+    rows = read_ledger(spark, data_dir).where(F.col("type").isNotNull() & C.is_unassigned("type"))
     counts = rows.groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
     tidied = counts.withColumn("matches", _tidy_type(F.col("type")))
     return tidied.where(C.is_listed("matches")).select(
