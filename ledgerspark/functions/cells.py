@@ -61,38 +61,27 @@ def canonical_integer(text: Column) -> Column:
     return F.when(negative & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
-SCI_PATTERN = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+def double_text(value: Column) -> Column:
+    """The shortest text that reads back as the same double, as Python prints it.
 
-
-def _double_text(j: Column) -> Column:
-    """Rewrite the JVM's text of a double in the shortest plain or exponent form."""
-    sign = F.regexp_extract(j, SCI_PATTERN, 1)
-    stripped = F.regexp_replace(
-        F.concat(F.regexp_extract(j, SCI_PATTERN, 2), F.regexp_extract(j, SCI_PATTERN, 3)), "0+$", ""
-    )
-    exp = F.regexp_extract(j, SCI_PATTERN, 4).cast("int")
-    digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
-    size = F.length(digits)
-    plain_big = F.concat(
-        sign,
-        F.rpad(digits, exp + 1, "0"),
-        F.lit("."),
-        F.when(size > exp + 1, digits.substr(exp + 2, F.lit(10_000))).otherwise(F.lit("0")),
-    )
-    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    exponent = F.concat(
-        sign,
-        F.substring(digits, 1, 1),
-        F.when(size > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(10_000)))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")),
-    )
+    Plain notation with a decimal point for magnitudes from 1e-4 up to 1e16
+    (``1200.5``, ``1000.0``), exponent notation beyond (``1e+16``,
+    ``1.5e-05``).  The plain form comes from the exact decimal of the double's
+    shortest digits; the exponent form rewrites the JVM's text of the double.
+    """
+    size = F.abs(value)
+    plain = F.regexp_replace(value.try_cast("decimal(38,22)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    text = value.cast("string")
+    sci = F.regexp_replace(text, r"\.0E", "E")
+    sci = F.regexp_replace(sci, r"E(-?)([0-9])$", "E$10$2")
+    sci = F.regexp_replace(F.regexp_replace(sci, r"E([0-9])", "e+$1"), "E-", "e-")
     return (
-        F.when(~j.contains("E"), j)
-        .when((exp >= 0) & (exp < 16), plain_big)
-        .when((exp < 0) & (exp >= -4), plain_small)
-        .otherwise(exponent)
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(value == 0, F.when(text.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
+        .when(size == float("inf"), F.when(value > 0, F.lit("inf")).otherwise(F.lit("-inf")))
+        .when((size >= 1e16) | (size < 1e-4), sci)
+        .otherwise(plain)
     )
 
 
@@ -102,29 +91,26 @@ def normalize_numeric_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     For each of ``columns``: commas are removed; if what is left, ignoring
     outer white space, is an integer it becomes plain digits (``'007'`` ->
     ``'7'``, ``'1,200'`` -> ``'1200'``); if it is a decimal or exponent
-    number it becomes the shortest text that reads back as the same double,
-    in plain notation with a decimal point for magnitudes from 1e-4 up to
-    1e16 (``'1,200.50'`` -> ``'1200.5'``, ``'1e3'`` -> ``'1000.0'``) and in
-    exponent notation beyond (``'1e+16'``, ``'1.5e-05'``).  Cells holding
-    ``_``, empty cells and any other text stay exactly as they were.
-
-    Spark prints doubles with the JVM's shortest digits but switches to
-    exponent notation already at 1e7 and below 1e-3, so that form is
-    rewritten.  The cells of a row are packed into one array and normalised
-    by a single ``transform`` lambda in three passes, so each intermediate
-    value is computed once per cell and the expression is not repeated per
-    column (nine copies of it exceed the JVM's method size limit in
-    generated code).
+    number it becomes the shortest text that reads back as the same double
+    (``'1,200.50'`` -> ``'1200.5'``, ``'1e3'`` -> ``'1000.0'``, see
+    ``double_text``).  Cells holding ``_``, empty cells and any other text
+    stay exactly as they were.
+
+    The cells of a row are packed into one array and normalised by
+    ``transform`` lambdas in three passes (strip, classify, rewrite), so
+    each intermediate value is computed once per cell and the expression
+    exists once, not once per column: nine inlined copies exceed the JVM's
+    64 KB method limit in generated code and force a slow fallback.
     """
     cells = F.array(*[F.col(f"`{c}`") for c in columns])
-    bare = F.transform(
+    stripped = F.transform(
         cells,
         lambda x: F.struct(
             x.alias("c"), F.regexp_replace(F.regexp_replace(x, ",", ""), OUTER_SPACE_PATTERN, "").alias("b")
         ),
     )
-    kinds = F.transform(
-        bare,
+    classified = F.transform(
+        stripped,
         lambda s: F.struct(
             s["c"].alias("c"),
             s["b"].alias("b"),
@@ -135,18 +121,15 @@ def normalize_numeric_columns(df: DataFrame, columns: list[str]) -> DataFrame:
             .alias("k"),
         ),
     )
-    done = F.transform(
-        kinds,
+    rewritten = F.transform(
+        classified,
         lambda s: F.when(s["k"] == 1, canonical_integer(s["b"]))
-        .when(s["k"] == 2, _double_text(s["b"].cast("double").cast("string")))
+        .when(s["k"] == 2, double_text(F.when(s["k"] == 2, s["b"]).try_cast("double")))
         .otherwise(s["c"]),
     )
-    packed = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in columns], done.alias("_cells"))
+    packed = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in columns], rewritten.alias("_cells"))
     return packed.select(
-        *[
-            F.col("_cells")[columns.index(c)].alias(c) if c in columns else F.col(f"`{c}`")
-            for c in df.columns
-        ]
+        *[F.col("_cells")[columns.index(c)].alias(c) if c in columns else F.col(f"`{c}`") for c in df.columns]
     )
 
 

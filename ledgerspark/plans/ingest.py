@@ -62,7 +62,9 @@ def current_records(exports: DataFrame, books: DataFrame) -> DataFrame:
     """
     grids = S.current_exports(S.configured_grids(exports, books))
     keys = books.select("book_id", F.col("snapshot_key"))
-    records = S.grid_records(grids.join(keys, "book_id"), keep=["book_id", "snapshot_key"], on_bad_header="skip")
+    records = S.grid_records(
+        grids.join(keys, "book_id"), keep=["book_id", "export_id", "snapshot_key"], on_bad_header="skip"
+    )
     return normalized(records)
 
 
@@ -82,7 +84,7 @@ def normalize_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshots(exports: DataFrame, books: DataFrame, store: str) -> None:
     """Write each book's current export as its CSV snapshot, replacing the store."""
-    SF.write_snapshots(current_records(exports, books), store, LEDGER_COLUMNS)
+    SF.write_snapshots(current_records(exports, books), store, LEDGER_COLUMNS, spread_by=["export_id"])
 
 
 def read_published(spark: SparkSession, store: str, books: DataFrame) -> DataFrame:

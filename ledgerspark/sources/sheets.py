@@ -96,11 +96,15 @@ def grid_records(
         )
         checked = grids
         bound_header = F.when(bad, failure).otherwise(header)
-    exploded = spread(checked).select(
+    exploded = checked.select(
         *keep,
         bound_header.alias("_header"),
         F.posexplode(F.slice(F.col("values"), 2, F.greatest(F.size("values") - 1, F.lit(1)))).alias("_pos", "_cells"),
     )
+    # Records leave the few tasks that read the grids here; binding, number
+    # normalisation and typing then run spread out, in a stage of their own
+    # whose generated code stays within the JVM's method size limit.
+    exploded = spread(exploded)
     cells = [
         F.coalesce(
             F.try_element_at(F.col("_cells"), F.array_position(F.col("_header"), c).cast("int")),
