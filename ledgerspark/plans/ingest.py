@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import cells as X
+from ledgerspark.operators.spread import spread_target
 from ledgerspark.operators.typing import typed_ledger
 from ledgerspark.schema import BOOK_LEDGER_COLUMNS, LEDGER_COLUMNS
 from ledgerspark.session import work_dir
@@ -46,7 +47,9 @@ def _exports_and_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def sheet_records(exports: DataFrame, books: DataFrame) -> DataFrame:
     """Records of every grid on each book's configured sheet, as raw cell text."""
     grids = S.configured_grids(exports, books)
-    records = S.grid_records(grids, keep=["export_id", "book_id"], on_bad_header="error")
+    records = S.grid_records(
+        grids, keep=["export_id", "book_id"], on_bad_header="error", spread_to=spread_target(exports)
+    )
     return records.select("export_id", "book_id", "row_no", *LEDGER_COLUMNS)
 
 
@@ -63,7 +66,11 @@ def current_records(exports: DataFrame, books: DataFrame) -> DataFrame:
     grids = S.current_exports(S.configured_grids(exports, books))
     keys = books.select("book_id", F.col("snapshot_key"))
     records = S.grid_records(
-        grids.join(keys, "book_id"), keep=["book_id", "export_id", "snapshot_key"], on_bad_header="skip"
+        grids.join(keys, "book_id"),
+        keep=["book_id", "export_id", "snapshot_key"],
+        on_bad_header="skip",
+        spread_to=spread_target(exports),
+        spread_by=["snapshot_key", "export_id"],
     )
     return normalized(records)
 
@@ -84,7 +91,7 @@ def normalize_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshots(exports: DataFrame, books: DataFrame, store: str) -> None:
     """Write each book's current export as its CSV snapshot, replacing the store."""
-    SF.write_snapshots(current_records(exports, books), store, LEDGER_COLUMNS, spread_by=["export_id"])
+    SF.write_snapshots(current_records(exports, books), store, LEDGER_COLUMNS)
 
 
 def read_published(spark: SparkSession, store: str, books: DataFrame) -> DataFrame:
@@ -130,16 +137,16 @@ def ledger_full_refresh(spark: SparkSession, data_dir: str, store: str | None =
     return refresh_ledger(spark, exports, books, store, table)
 
 
-def snapshot_records(chunks: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def snapshot_records(chunks: DataFrame, keep: list[str] | None = None, spread_to: int | None = None) -> DataFrame:
     """Text records of snapshot chunks, bound by header name."""
     keep = keep or ["book_id"]
-    grids = CT.snapshot_grids(chunks)
+    grids = CT.snapshot_grids(chunks, spread_to)
     return S.grid_records(grids, keep=keep, on_bad_header="error")
 
 
 def load_snapshots(snapshots: DataFrame) -> DataFrame:
     """Typed ledger rows of each key's newest snapshot."""
-    return typed_ledger(snapshot_records(CT.current_snapshots(snapshots)))
+    return typed_ledger(snapshot_records(CT.current_snapshots(snapshots), spread_to=spread_target(snapshots)))
 
 
 def snapshot_to_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -163,8 +170,9 @@ def csv_snapshot_sink(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current snapshot and column: the type its values infer to and its NULLs."""
-    chunks = CT.current_snapshots(read_table(spark, data_dir, "csv_snapshots"))
-    grids = CT.snapshot_grids(chunks).select("object_key", "values")
+    snapshots = read_table(spark, data_dir, "csv_snapshots")
+    chunks = CT.current_snapshots(snapshots)
+    grids = CT.snapshot_grids(chunks, spread_target(snapshots)).select("object_key", "values")
     lines = grids.select(
         "object_key",
         F.try_element_at("values", F.lit(1)).alias("_header"),
@@ -232,7 +240,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).over(Window.partitionBy("object_key")).alias("_versions"),
     ).where((F.col("_version") <= 2) & (F.col("_versions") >= 2))
     chunks = snapshots.join(ranked, ["object_key", "written_at"])
-    rows = typed_ledger(snapshot_records(chunks, keep=["object_key", "_version"]), keep=["object_key", "_version"])
+    records = snapshot_records(chunks, keep=["object_key", "_version"], spread_to=spread_target(snapshots))
+    rows = typed_ledger(records, keep=["object_key", "_version"])
     counted = rows.groupBy("object_key", *LEDGER_COLUMNS).agg(
         F.sum((F.col("_version") == 1).cast("long")).alias("_now"),
         F.sum((F.col("_version") == 2).cast("long")).alias("_before"),
@@ -258,10 +267,11 @@ def stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.size(F.array_except(wanted, header)) == 0)
     )
     export_counts = good.groupBy("book_id").agg(F.sum(F.size("values") - 1).alias("export_records"))
-    chunks = CT.current_snapshots(read_table(spark, data_dir, "csv_snapshots"))
+    snapshots = read_table(spark, data_dir, "csv_snapshots")
+    chunks = CT.current_snapshots(snapshots)
     keyed = chunks.join(books.select(F.col("book_id").alias("_book"), F.col("snapshot_key").alias("object_key")), "object_key")
     snapshot_counts = (
-        CT.snapshot_grids(keyed)
+        CT.snapshot_grids(keyed, spread_target(snapshots))
         .groupBy("_book")
         .agg(F.sum(F.greatest(F.size("values") - 1, F.lit(0))).alias("snapshot_rows"))
         .withColumnRenamed("_book", "book_id")

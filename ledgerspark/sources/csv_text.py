@@ -47,6 +47,10 @@ def current_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(newest, "object_key").where(F.col("written_at") == F.col("_newest")).drop("_newest")
 
 
-def snapshot_grids(chunks: DataFrame) -> DataFrame:
-    """Snapshot chunks with their parsed grid in ``values``."""
-    return spread(chunks).withColumn("values", csv_grid("body"))
+def snapshot_grids(chunks: DataFrame, spread_to: int | None = None) -> DataFrame:
+    """Snapshot chunks with their parsed grid in ``values``.
+
+    ``spread_to`` spreads the chunks over that many tasks before parsing
+    (see ``operators.spread``).
+    """
+    return spread(chunks, spread_to).withColumn("values", csv_grid("body"))

@@ -64,6 +64,8 @@ def grid_records(
     columns: list[str] | None = None,
     keep: list[str] | None = None,
     on_bad_header: str = "error",
+    spread_to: int | None = None,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """One row per record of each grid, cells bound by header name.
 
@@ -71,7 +73,9 @@ def grid_records(
     columns); ``keep`` are grid columns carried to every record.  The record
     number ``row_no`` starts at 1.  A grid whose header repeats a name or
     lacks one of ``columns`` is an error (``on_bad_header="error"``) or is
-    skipped (``"skip"``).
+    skipped (``"skip"``).  ``spread_to`` spreads the records over that many
+    tasks, hashed on the ``spread_by`` columns if given (see
+    ``operators.spread``).
     """
     columns = columns or LEDGER_COLUMNS
     keep = keep or ["export_id", "book_id"]
@@ -104,7 +108,7 @@ def grid_records(
     # Records leave the few tasks that read the grids here; binding, number
     # normalisation and typing then run spread out, in a stage of their own
     # whose generated code stays within the JVM's method size limit.
-    exploded = spread(exploded)
+    exploded = spread(exploded, spread_to, spread_by)
     cells = [
         F.coalesce(
             F.try_element_at(F.col("_cells"), F.array_position(F.col("_header"), c).cast("int")),

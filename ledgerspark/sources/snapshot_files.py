@@ -45,18 +45,16 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def write_snapshots(records: DataFrame, root: str, columns: list[str], spread_by: list[str] | None = None) -> None:
+def write_snapshots(records: DataFrame, root: str, columns: list[str]) -> None:
     """Write one snapshot per ``snapshot_key`` under ``root``, replacing the store.
 
     Keys that have no records in ``records`` have no snapshot afterwards.
-    Records are grouped into write tasks by key and ``spread_by`` (for
-    worksheet records, the export chunk they came from), so a key's snapshot
-    is a few part files and a very large book is written by several tasks
-    instead of one.
+    Each task writes one part file per key it holds, so rows are best
+    grouped by key and source chunk beforehand: a key's snapshot is then a
+    few part files, and a very large book is still written by several tasks.
     """
     (
-        records.repartition(KEY_COLUMN, *(spread_by or []))
-        .select(KEY_COLUMN, *columns)
+        records.select(KEY_COLUMN, *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(KEY_COLUMN)
