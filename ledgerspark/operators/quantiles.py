@@ -13,10 +13,11 @@ partial aggregation instead:
 2. keep only rows in those target buckets, count them per exact value and
    take running counts inside the bucket, which gives the value at rank k.
 
-Both rounds shuffle counts, not rows.  The windows run over one group's
-distinct integer buckets, and over the distinct values inside a single
-bucket: for money amounts that is at most a few thousand values however many
-rows the group has.
+Both rounds shuffle counts, not rows; the target buckets (one or two per
+group) are broadcast to the rows when their number is within bounds.  The
+windows run over one group's distinct integer buckets, and over the
+distinct values inside a single bucket: for money amounts that is at most a
+few thousand values however many rows the group has.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.joins import bounded_broadcast, materialise
+
 
 def _running(df: DataFrame, keys: list[str], order: str, count: str) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -44,12 +47,12 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, wanted: Dat
     )
     hist = v.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     hist = _running(hist, keys, "_b", "_n")
-    target = (
+    target = materialise(
         wanted.join(hist, keys)
         .where((F.col("k") > F.col("_before")) & (F.col("k") <= F.col("_cum")))
         .select(*keys, "k", "_b", (F.col("k") - F.col("_before")).alias("_kb"))
     )
-    buckets = target.select(*keys, "_b").distinct()
+    buckets = bounded_broadcast(target.select(*keys, "_b").distinct())
     fine = v.join(buckets, keys + ["_b"], "left_semi").groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
     fine = _running(fine, keys + ["_b"], "_v", "_n")
     return (

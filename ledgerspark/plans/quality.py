@@ -18,10 +18,10 @@ from ledgerspark.functions import calendar as K
 from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.quantiles import exact_median
 from ledgerspark.plans.sql_common import LABELLED, LISTED_LIST
 from ledgerspark.schema import BOOK_LEDGER_COLUMNS, LEDGER_COLUMNS
-from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.tables import read_ledger
 
 OUTLIER_MIN_ROWS = 10
@@ -144,14 +144,12 @@ def unusual_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     gathering a group in one task (see ``operators.quantiles``).
     """
     keys = ["book_id", "type"]
-    checkpoint_dir(spark)
     rows = read_ledger(spark, data_dir).where(C.is_listed("type") & F.col("cost").isNotNull())
-    # The per-group statistics are small (one row per book and type); they
-    # are materialised once, so later joins reuse them instead of recomputing
-    # them, and adaptive execution sees their real size and broadcasts them.
-    medians = exact_median(rows, keys, "cost", min_count=OUTLIER_MIN_ROWS).select(*keys, "median").checkpoint()
+    # The per-group statistics have one row per book and type; they are
+    # materialised once and broadcast to the rows when within bounds.
+    medians = bounded_broadcast(exact_median(rows, keys, "cost", min_count=OUTLIER_MIN_ROWS).select(*keys, "median"))
     with_median = rows.join(medians, keys).withColumn("_dev", F.abs(F.col("cost") - F.col("median")))
-    mads = exact_median(with_median, keys, "_dev").select(*keys, F.col("median").alias("mad")).checkpoint()
+    mads = bounded_broadcast(exact_median(with_median, keys, "_dev").select(*keys, F.col("median").alias("mad")))
     flagged = with_median.join(mads, keys).where(
         (F.col("mad") > 0) & (F.col("_dev") > F.lit(OUTLIER_MAD_FACTOR) * F.col("mad"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.spread import spread
 
 GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType(), True), True)
@@ -43,7 +44,7 @@ def csv_grid(text: Column | str) -> Column:
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """Chunks of each object key's newest snapshot (latest ``written_at``)."""
-    newest = snapshots.groupBy("object_key").agg(F.max("written_at").alias("_newest"))
+    newest = bounded_broadcast(snapshots.groupBy("object_key").agg(F.max("written_at").alias("_newest")))
     return snapshots.join(newest, "object_key").where(F.col("written_at") == F.col("_newest")).drop("_newest")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.spread import spread
 from ledgerspark.schema import LEDGER_COLUMNS
 
@@ -30,7 +31,7 @@ def configured_grids(exports: DataFrame, books: DataFrame) -> DataFrame:
 
 def current_exports(grids: DataFrame) -> DataFrame:
     """Grids of each book's newest export (latest ``exported_at``)."""
-    newest = grids.groupBy("book_id").agg(F.max("exported_at").alias("_newest"))
+    newest = bounded_broadcast(grids.groupBy("book_id").agg(F.max("exported_at").alias("_newest")))
     return (
         grids.join(newest, "book_id")
         .where(F.col("exported_at") == F.col("_newest"))
