@@ -46,17 +46,26 @@ def connected_components(edges: DataFrame, group: str, src: str = "src", dst: st
             .select(group, F.col("a").alias("node"), "_n")
         )
         spread = labels.join(neighbour, [group, "node"], "left").select(
-            group, "node", F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component"))).alias("component")
+            group,
+            "node",
+            F.col("component").alias("_old"),
+            F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component"))).alias("component"),
         )
         hop = spread.select(group, F.col("node").alias("component"), F.col("component").alias("_jump"))
         jumped = (
             spread.join(hop, [group, "component"], "left")
-            .select(group, "node", F.least(F.col("component"), F.coalesce(F.col("_jump"), F.col("component"))).alias("component"))
+            .select(
+                group,
+                "node",
+                "_old",
+                F.least(F.col("component"), F.coalesce(F.col("_jump"), F.col("component"))).alias("component"),
+            )
             .checkpoint()
         )
-        previous = labels.select(group, "node", F.col("component").alias("_old"))
-        changed = jumped.join(previous, [group, "node"]).where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = jumped
+        # The old label travels with each node, so the convergence check only
+        # scans the checkpointed labels.
+        changed = jumped.where(F.col("component") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     return labels
