@@ -55,6 +55,8 @@ def build_dimension(ledger: DataFrame, table: str) -> DataFrame:
 
 def register_ledger(spark: SparkSession, table: str, path: str) -> None:
     """Register parquet ledger files as a catalog table (metadata only, no copy)."""
+    if "." in table:
+        catalog.ensure_database(spark, table.split(".")[0])
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote_name(table)} USING parquet LOCATION '{path}'")
 
 
