@@ -25,3 +25,17 @@ def test_top_rows_are_limited_before_the_shuffle(spark, data_root):
     df.collect()
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+def test_ordered_outputs(spark, data_root):
+    from ledgerspark.plans import steps
+
+    data_dir = os.path.join(data_root, "odd")
+    periods = [(r.year, r.month) for r in steps.sort_by_period(spark, data_dir).collect()]
+    key = [(y is not None, y or 0, m is not None, m or 0) for y, m in periods]
+    assert key == sorted(key)
+    labels = [r.binary_type for r in steps.sort_by_label(spark, data_dir).collect()]
+    assert labels == sorted(labels)
+    report = [(r.year, r.month) for r in reports.monthly_pnl(spark, data_dir).collect()]
+    key = [(y is not None, y or 0, m is not None, m or 0) for y, m in report]
+    assert key == sorted(key)
