@@ -34,26 +34,33 @@ def _running(df: DataFrame, keys: list[str], order: str, count: str) -> DataFram
     return df.withColumn("_cum", cum).withColumn("_before", F.col("_cum") - F.col(count))
 
 
-def order_statistics(values: DataFrame, keys: list[str], value: str, wanted: DataFrame) -> DataFrame:
-    """The value of rank ``k`` (1-based, ascending) for each wanted (group, k).
-
-    ``values`` holds the group ``keys`` (never NULL) and a numeric ``value``
-    column; NULL values are ignored.  ``wanted`` holds the keys and ``k``.
-    Returns the keys, ``k`` and ``value``; ranks beyond a group's size give
-    no row.
-    """
-    v = values.where(F.col(value).isNotNull()).select(
+def _prepared(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Non-NULL values as doubles with their integer bucket."""
+    return values.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).cast("double").alias("_v"), F.floor(F.col(value)).cast("long").alias("_b")
     )
-    hist = v.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    hist = _running(hist, keys, "_b", "_n")
+
+
+def _histogram(prepared: DataFrame, keys: list[str]) -> DataFrame:
+    """Value counts per (group, integer bucket), computed once and stored."""
+    return materialise(prepared.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _order_statistics(
+    prepared: DataFrame, hist: DataFrame, keys: list[str], value: str, wanted: DataFrame
+) -> DataFrame:
+    running = _running(hist, keys, "_b", "_n")
     target = materialise(
-        wanted.join(hist, keys)
+        wanted.join(running, keys)
         .where((F.col("k") > F.col("_before")) & (F.col("k") <= F.col("_cum")))
         .select(*keys, "k", "_b", (F.col("k") - F.col("_before")).alias("_kb"))
     )
     buckets = bounded_broadcast(target.select(*keys, "_b").distinct())
-    fine = v.join(buckets, keys + ["_b"], "left_semi").groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    fine = (
+        prepared.join(buckets, keys + ["_b"], "left_semi")
+        .groupBy(*keys, "_b", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     fine = _running(fine, keys + ["_b"], "_v", "_n")
     return (
         target.join(fine, keys + ["_b"])
@@ -62,21 +69,37 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, wanted: Dat
     )
 
 
+def order_statistics(values: DataFrame, keys: list[str], value: str, wanted: DataFrame) -> DataFrame:
+    """The value of rank ``k`` (1-based, ascending) for each wanted (group, k).
+
+    ``values`` holds the group ``keys`` (never NULL) and a numeric ``value``
+    column; NULL values are ignored.  ``wanted`` holds the keys and ``k``.
+    Returns the keys, ``k`` and ``value``; ranks beyond a group's size give
+    no row.
+    """
+    prepared = _prepared(values, keys, value)
+    return _order_statistics(prepared, _histogram(prepared, keys), keys, value, wanted)
+
+
 def exact_median(values: DataFrame, keys: list[str], value: str, min_count: int = 1) -> DataFrame:
     """Group keys, ``n`` (non-NULL values) and the exact ``median``.
 
     For an even count the median is the mean of the two middle values.
-    Groups with fewer than ``min_count`` values are left out.
+    Groups with fewer than ``min_count`` values are left out.  The group
+    sizes come from the stored bucket histogram, so the values are read twice
+    in all: once for the histogram and once for the buckets holding the
+    middle ranks.
     """
+    prepared = _prepared(values, keys, value)
+    hist = _histogram(prepared, keys)
     counts = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
+        hist.groupBy(*keys)
+        .agg(F.sum("_n").alias("n"))
         .where(F.col("n") >= F.lit(max(min_count, 1)))
     )
     wanted = counts.select(
         *keys, F.explode(F.array_distinct(F.array(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1))).alias("k")
     ).select(*keys, F.col("k").cast("long").alias("k"))
-    stats = order_statistics(values, keys, value, wanted)
+    stats = _order_statistics(prepared, hist, keys, value, wanted)
     medians = stats.groupBy(*keys).agg(F.avg(value).alias("median"))
     return counts.join(medians, keys)
