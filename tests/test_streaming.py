@@ -63,3 +63,57 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert rows_of(jobs.streaming_sheet_ingest(spark, data_dir)) == rows_of(ingest.ledger_full_refresh(spark, data_dir))
     assert rows_of(jobs.streaming_snapshot_load(spark, data_dir)) == rows_of(ingest.snapshot_to_table(spark, data_dir))
+
+
+def test_late_load_record_corrects_earlier_alerts(spark, scratch):
+    from ledgerspark.schema import LOAD_RUN_SCHEMA
+
+    t0 = dt.datetime(2024, 1, 1)
+    h = dt.timedelta(hours=1)
+
+    def run(run_id, finished):
+        return (run_id, 7, "table_load", "COMPLETED", finished - dt.timedelta(seconds=30), finished, 5, "d.t")
+
+    src, root = f"{scratch}/src", f"{scratch}/alerts"
+
+    def add(rows):
+        spark.createDataFrame(rows, LOAD_RUN_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    def alerts():
+        stream = spark.readStream.schema(LOAD_RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        jobs.start_load_gap_alerts(stream, root, f"{scratch}/ckpt").awaitTermination()
+        rows = sinks.read_versions(spark, f"{root}/alerts", "book_id", "revision").collect()
+        return sorted((r.from_loaded_at, r.gap_seconds, r.level) for r in rows)
+
+    add([run(1, t0), run(2, t0 + 20 * h)])
+    assert alerts() == [(t0, 20 * 3600.0, "error")]
+    # A late record between the two loads, delivered twice, splits the gap.
+    add([run(3, t0 + 10 * h), run(3, t0 + 10 * h)])
+    assert alerts() == [(t0, 10 * 3600.0, "warn"), (t0 + 10 * h, 10 * 3600.0, "warn")]
+    add([run(4, t0 + 5 * h), run(5, t0 + 15 * h)])
+    assert alerts() == []
+
+
+def test_snapshot_stream_keeps_newest_even_when_empty(spark, scratch):
+    from ledgerspark.schema import CSV_SNAPSHOT_SCHEMA
+
+    t0 = dt.datetime(2024, 1, 1)
+    head = ",".join(HEADER)
+    # Made-up snapshot chunks of one key.
+    line = ",".join(["2024", "1", "2", "rent", "BILLS", "10", "", "", "bank"])
+    src, root = f"{scratch}/src", f"{scratch}/ledger"
+
+    def add(rows):
+        spark.createDataFrame(rows, CSV_SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    def rows():
+        stream = spark.readStream.schema(CSV_SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        jobs.start_snapshot_load(stream, root, f"{scratch}/ckpt").awaitTermination()
+        return [r.item for r in sinks.read_versions(spark, root, "object_key", "written_at").collect()]
+
+    add([(1, 3, "k", t0 + dt.timedelta(days=1), 0, f"{head}\n{line}\n")])
+    assert rows() == ["rent"]
+    add([(2, 3, "k", t0, 0, f"{head}\n{line.replace('rent', 'older')}\n")])
+    assert rows() == ["rent"]
+    add([(3, 3, "k", t0 + dt.timedelta(days=2), 0, f"{head}\n")])
+    assert rows() == []
