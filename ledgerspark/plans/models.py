@@ -120,6 +120,7 @@ def stale_dimension_report(spark: SparkSession, data_dir: str, built_through: tu
         .select(F.col("type").alias("_type"), F.col("binary_type").alias("_stale"))
     )
     rows = periods.where(C.is_listed("type")).withColumn("_fresh", C.listed_label("type"))
+    # ``known`` holds only listed types, each once: at most thirteen rows.
     labelled = rows.join(F.broadcast(known), rows["type"] == known["_type"], "left")
     zero = F.lit(0).cast(M.MONEY)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.typing import infer_types
 from ledgerspark.plans import models
 from ledgerspark.plans.ingest import run_database
@@ -70,9 +71,13 @@ LEDGER_SQL = 'SELECT year, month, day, item, type, cost, "to", store, source, bo
 
 
 def _dimension_rows(ledger: DataFrame) -> DataFrame:
-    """Ledger rows joined to a fresh dimension on type (NULL types drop out)."""
-    dim = P.type_dimension(ledger).where(F.col("type").isNotNull())
-    return ledger.alias("raw").join(F.broadcast(dim.alias("dim")), F.col("raw.type") == F.col("dim.type"))
+    """Ledger rows joined to a fresh dimension on type (NULL types drop out).
+
+    The dimension has one row per distinct type; it is broadcast only after
+    its row count has been checked (``operators.joins``).
+    """
+    dim = bounded_broadcast(P.type_dimension(ledger).where(F.col("type").isNotNull()))
+    return ledger.alias("raw").join(dim.alias("dim"), F.col("raw.type") == F.col("dim.type"))
 
 
 def type_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
