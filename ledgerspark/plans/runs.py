@@ -178,22 +178,32 @@ WHERE l.last_load_at IS NULL OR l.last_load_at < s.latest_snapshot_at
 def load_gaps(runs: DataFrame) -> DataFrame:
     """Gaps longer than the warning threshold between a book's successive loads.
 
-    Repeated records and equal finish times count once.
+    Repeated records and equal finish times count once: the per-bucket
+    first and last load times do not change with repeats.
     """
-    return gaps_between(completed_loads(runs).select("book_id", "finished_at").distinct())
+    return gaps_between(completed_loads(runs).select("book_id", "finished_at"))
 
 
 def gaps_between(loads: DataFrame) -> DataFrame:
     """Over-threshold gaps between successive distinct load times of each book.
 
-    The window runs over one book's distinct load times, which is the
-    book's run history, not its ledger rows.
+    A gap longer than the warning threshold always crosses a boundary of the
+    threshold-wide time buckets, and gaps inside one bucket are shorter than
+    the threshold.  So the loads are first reduced, by a partial aggregation,
+    to the first and last load of each (book, bucket); the successive loads
+    that can raise an alert are the last load of a non-empty bucket and the
+    first load of the book's next non-empty bucket.  The window then runs
+    over a book's non-empty buckets, not over all its load times.
     """
-    window = Window.partitionBy("book_id").orderBy("finished_at")
-    paired = loads.select(
+    bucket_micros = WARN_AFTER_SECONDS * 1_000_000
+    buckets = loads.groupBy(
+        "book_id", F.floor(F.unix_micros("finished_at") / F.lit(bucket_micros)).alias("_bucket")
+    ).agg(F.min("finished_at").alias("_first"), F.max("finished_at").alias("_last"))
+    window = Window.partitionBy("book_id").orderBy("_bucket")
+    paired = buckets.select(
         "book_id",
-        F.lag("finished_at").over(window).alias("from_loaded_at"),
-        F.col("finished_at").alias("to_loaded_at"),
+        F.lag("_last").over(window).alias("from_loaded_at"),
+        F.col("_first").alias("to_loaded_at"),
     ).where(F.col("from_loaded_at").isNotNull())
     gap = seconds_between(F.col("to_loaded_at"), F.col("from_loaded_at"))
     return (
