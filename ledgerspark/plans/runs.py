@@ -39,6 +39,33 @@ def freshness_status(age_seconds: Column) -> Column:
     )
 
 
+def grade_freshness(
+    df: DataFrame,
+    loaded_at: str,
+    as_of: dt.datetime,
+    warn_after: float = WARN_AFTER_SECONDS,
+    error_after: float = ERROR_AFTER_SECONDS,
+) -> DataFrame:
+    """Grade any table by the age of its newest ``loaded_at`` value at ``as_of``.
+
+    One row: ``max_loaded_at``, ``as_of``, ``age_seconds`` and ``status``:
+    pass up to ``warn_after`` seconds, warn up to ``error_after``, error
+    beyond or when the table has no load time at all.  A threshold counts as
+    exceeded only when the age is strictly greater.  The newest load time is
+    one aggregate over the column, so the table is read once.
+    """
+    clock = F.lit(as_of).cast("timestamp")
+    newest = df.agg(F.max(F.col(loaded_at).cast("timestamp")).alias("max_loaded_at"))
+    age = seconds_between(clock, F.col("max_loaded_at"))
+    status = (
+        F.when(age.isNull(), F.lit("error"))
+        .when(age <= F.lit(float(warn_after)), F.lit("pass"))
+        .when(age <= F.lit(float(error_after)), F.lit("warn"))
+        .otherwise(F.lit("error"))
+    )
+    return newest.select("max_loaded_at", clock.alias("as_of"), age.alias("age_seconds"), status.alias("status"))
+
+
 def completed_loads(runs: DataFrame) -> DataFrame:
     """Completed table loads with a finish time."""
     return runs.where(

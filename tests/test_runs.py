@@ -52,3 +52,28 @@ def test_gaps_between_loads(spark):
     rows = [run(1, 1, t), run(2, 1, t + 9 * h), run(3, 1, t + 9 * h), run(4, 1, t + 30 * h), run(5, 1, t + 31 * h)]
     gaps = R.load_gaps(loads(spark, rows)).orderBy("from_loaded_at").collect()
     assert [(g.gap_seconds, g.level) for g in gaps] == [(9 * 3600.0, "warn"), (21 * 3600.0, "error")]
+
+
+def test_grade_any_table_by_its_newest_load_time(spark, data_root):
+    import os
+
+    events = spark.read.parquet(os.path.join(data_root, "sf0.001", "events.parquet"))
+    day = dt.datetime(2024, 1, 31)
+    got = [
+        R.grade_freshness(events, "ts", day.replace(hour=h)).first().status for h in (4, 12, 20)
+    ]
+    assert got == ["pass", "warn", "error"]
+
+
+def test_grade_freshness_boundaries_and_empty_input(spark):
+    rows = [(AS_OF - dt.timedelta(hours=8),), (None,)]
+    df = spark.createDataFrame(rows, "loaded_at timestamp")
+    assert R.grade_freshness(df, "loaded_at", AS_OF).first().status == "pass"
+    late = AS_OF + dt.timedelta(seconds=1)
+    assert R.grade_freshness(df, "loaded_at", late).first().status == "warn"
+    assert R.grade_freshness(df, "loaded_at", AS_OF + dt.timedelta(hours=8)).first().status == "warn"
+    assert R.grade_freshness(df, "loaded_at", AS_OF + dt.timedelta(hours=8, seconds=1)).first().status == "error"
+    nulls = spark.createDataFrame([(None,)], "loaded_at timestamp")
+    empty = spark.createDataFrame([], "loaded_at timestamp")
+    assert R.grade_freshness(nulls, "loaded_at", AS_OF).first().status == "error"
+    assert R.grade_freshness(empty, "loaded_at", AS_OF).first().status == "error"
