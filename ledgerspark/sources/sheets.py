@@ -118,3 +118,24 @@ def grid_records(
         for c in columns
     ]
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("row_no"), *cells)
+
+
+# Worksheet exports stored as JSON lines: one grid per line.
+GRID_FILE_SCHEMA = "workbook STRING, sheet STRING, values ARRAY<ARRAY<STRING>>"
+
+
+def read_grid_files(spark, path: str, schema: str = GRID_FILE_SCHEMA) -> DataFrame:
+    """Read exported worksheet grids stored as JSON lines, with a declared schema.
+
+    Each line holds a ``workbook``, a ``sheet`` name and the ``values`` grid
+    (header first); files are split across tasks like any JSON input.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def sheet_grids(grids: DataFrame, sheet: str) -> DataFrame:
+    """Grids of one worksheet, matched by exact name; no match is an error."""
+    chosen = grids.where(F.col("sheet") == F.lit(sheet))
+    if chosen.limit(1).count() == 0:
+        raise ValueError(f"no worksheet named {sheet!r}")
+    return chosen
