@@ -10,8 +10,6 @@ result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +27,6 @@ from ledgerspark.sources.tables import read_ledger, read_table
 LEDGER_TABLE = "raw_data"
 
 
-def run_database(spark: SparkSession, job: str) -> str:
-    """A new database for one run of a job, stored under the shared work folder."""
-    name = f"ledgerspark_{job}_{uuid.uuid4().hex[:8]}"
-    catalog.ensure_database(spark, name, work_dir(spark, f"{job}-warehouse"))
-    return name
-
-
 # ---------------------------------------------------------------------------
 # Worksheet records
 
@@ -133,7 +124,7 @@ def ledger_full_refresh(spark: SparkSession, data_dir: str, store: str | None =
     """Refresh the ledger table from the current worksheet exports."""
     exports, books = _exports_and_books(spark, data_dir)
     store = store or work_dir(spark, "ledger_full_refresh") + "/snapshots"
-    table = table or f"{run_database(spark, 'refresh')}.{LEDGER_TABLE}"
+    table = table or f"{catalog.run_database(spark, 'refresh')}.{LEDGER_TABLE}"
     return refresh_ledger(spark, exports, books, store, table)
 
 
@@ -152,7 +143,7 @@ def load_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_to_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Replace the ledger table with the current CSV snapshots, typed."""
     typed = load_snapshots(read_table(spark, data_dir, "csv_snapshots"))
-    table = table or f"{run_database(spark, 'load')}.{LEDGER_TABLE}"
+    table = table or f"{catalog.run_database(spark, 'load')}.{LEDGER_TABLE}"
     return catalog.replace_table(typed, table)
 
 

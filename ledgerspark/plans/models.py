@@ -8,8 +8,6 @@ report until the next build.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
 from ledgerspark.plans.sql_common import EXPENSE_LIST, INCOME_LIST
-from ledgerspark.session import work_dir
 from ledgerspark.sources import catalog
 from ledgerspark.sources.tables import read_ledger, table_path
 
@@ -69,15 +66,9 @@ def build(spark: SparkSession, database: str, ledger_table: str) -> DataFrame:
     return catalog.publish_view(spark, f"{database}.monthly_pnl", sql)
 
 
-def _run_database(spark: SparkSession, job: str) -> str:
-    name = f"ledgerspark_{job}_{uuid.uuid4().hex[:8]}"
-    catalog.ensure_database(spark, name, work_dir(spark, f"{job}-warehouse"))
-    return name
-
-
 def binary_type(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Build and store the type dimension; rows sorted by label."""
-    table = table or f"{_run_database(spark, 'models')}.binary_type"
+    table = table or f"{catalog.run_database(spark, 'models')}.binary_type"
     stored = build_dimension(read_ledger(spark, data_dir), table)
     return stored.orderBy("binary_type")
 
@@ -91,7 +82,7 @@ FROM raw_data ORDER BY binary_type
 
 def build_models(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the dimension and publish the report view; rows read through the view."""
-    database = database or _run_database(spark, "models")
+    database = database or catalog.run_database(spark, "models")
     ledger = f"{database}.raw_data"
     register_ledger(spark, ledger, table_path(data_dir, "raw_data"))
     return build(spark, database, ledger)

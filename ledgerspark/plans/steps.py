@@ -19,7 +19,6 @@ from ledgerspark.operators import pnl as P
 from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.typing import infer_types
 from ledgerspark.plans import models
-from ledgerspark.plans.ingest import run_database
 from ledgerspark.plans.sql_common import EXPENSE_LIST, INCOME_LIST, LISTED_LIST
 from ledgerspark.schema import BOOK_LEDGER_COLUMNS
 from ledgerspark.session import work_dir
@@ -42,20 +41,20 @@ def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV-inferred ledger into a new dataset, replacing the table."""
-    table = f"{run_database(spark, 'replace')}.raw_data"
+    table = f"{catalog.run_database(spark, 'replace')}.raw_data"
     return catalog.replace_table(csv_infer_scan(spark, data_dir), table)
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the ledger files as a catalog table and read it by name."""
-    table = f"{run_database(spark, 'scan')}.raw_data"
+    table = f"{catalog.run_database(spark, 'scan')}.raw_data"
     models.register_ledger(spark, table, table_path(data_dir, "raw_data"))
     return spark.table(catalog.quote_name(table))
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the type dimension as a table and read the stored rows."""
-    table = f"{run_database(spark, 'materialize')}.binary_type"
+    table = f"{catalog.run_database(spark, 'materialize')}.binary_type"
     return models.build_dimension(read_ledger(spark, data_dir), table)
 
 
