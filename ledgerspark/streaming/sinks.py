@@ -74,10 +74,27 @@ def merge_versions(
     spark.read.parquet(f"{root}/staging/heads-{batch_id}").write.mode("overwrite").parquet(heads_path)
 
 
+def _read_partitioned(spark: SparkSession, path: str, key: str, key_type) -> DataFrame:
+    """A key-partitioned folder with the key read as text, then typed as ``key_type``.
+
+    Partition values are read without type inference, which would otherwise
+    turn a text key such as ``007`` into the number 7, and a long key into an
+    int.
+    """
+    setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    previous = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.read.parquet(path)
+    finally:
+        spark.conf.set(setting, previous)
+    return rows.withColumn(key, F.col(key).cast(key_type))
+
+
 def read_versions(spark: SparkSession, root: str, key: str, version: str) -> DataFrame:
     """Rows of the newest version of every key."""
-    rows = spark.read.parquet(f"{root}/rows")
     heads = spark.read.parquet(f"{root}/heads")
+    rows = _read_partitioned(spark, f"{root}/rows", key, heads.schema[key].dataType)
     return rows.join(heads, [key, version], "left_semi")
 
 

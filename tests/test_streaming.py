@@ -61,8 +61,25 @@ def test_sheet_ingest_ignores_late_older_export(spark, scratch):
 
 def test_stream_jobs_equal_batch_jobs(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    assert rows_of(jobs.streaming_sheet_ingest(spark, data_dir)) == rows_of(ingest.ledger_full_refresh(spark, data_dir))
-    assert rows_of(jobs.streaming_snapshot_load(spark, data_dir)) == rows_of(ingest.snapshot_to_table(spark, data_dir))
+    pairs = [
+        (jobs.streaming_sheet_ingest(spark, data_dir), ingest.ledger_full_refresh(spark, data_dir)),
+        (jobs.streaming_snapshot_load(spark, data_dir), ingest.snapshot_to_table(spark, data_dir)),
+    ]
+    for streamed, batch in pairs:
+        assert streamed.dtypes == batch.dtypes
+        assert rows_of(streamed) == rows_of(batch)
+
+
+def test_keys_keep_their_type_and_text(spark, scratch):
+    rows = spark.createDataFrame([("007", 1, "a"), ("7", 1, "b")], "k string, v long, x string")
+    sinks.merge_versions(spark, rows, f"{scratch}/t", "k", "v", ["x"], 0)
+    got = sinks.read_versions(spark, f"{scratch}/t", "k", "v")
+    assert dict(got.dtypes)["k"] == "string"
+    assert sorted(r.k for r in got.collect()) == ["007", "7"]
+    longs = spark.createDataFrame([(10001, 1, "a")], "b long, v long, x string")
+    sinks.merge_versions(spark, longs, f"{scratch}/u", "b", "v", ["x"], 0)
+    assert dict(sinks.read_versions(spark, f"{scratch}/u", "b", "v").dtypes)["b"] == "bigint"
+
 
 
 def test_late_load_record_corrects_earlier_alerts(spark, scratch):
