@@ -1,8 +1,8 @@
-"""Shared fragments of the DuckDB reference SQL used to test the jobs.
+"""Shared fragments of the DuckDB SQL that states what each job returns.
 
-The fragments restate the category lists as SQL literals; the reference
-queries are kept beside each job and run over the same parquet tables,
-registered as views under their table names.
+The fragments restate the category lists as SQL literals.  Each job's SQL
+sits beside the job; the tests run it over the same parquet tables,
+registered as views under their table names, and compare the rows.
 """
 
 from ledgerspark.functions.categories import EXPENSE_TYPES, INCOME_TYPES
