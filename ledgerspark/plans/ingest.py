@@ -26,6 +26,10 @@ from ledgerspark.sources.tables import read_ledger, read_table
 
 LEDGER_TABLE = "raw_data"
 
+# Rows per file of a loaded ledger table: loads are written in chunks of this
+# many rows, which keeps files a size later scans split evenly.
+LOAD_CHUNK_ROWS = 500_000
+
 
 # ---------------------------------------------------------------------------
 # Worksheet records
@@ -117,7 +121,7 @@ def refresh_ledger(
     """The whole ingest job: exports to snapshots, snapshots to the ledger table."""
     publish_snapshots(exports, books, store)
     typed = typed_ledger(read_published(spark, store, books))
-    return catalog.replace_table(typed, table)
+    return catalog.replace_table(typed, table, max_records_per_file=LOAD_CHUNK_ROWS)
 
 
 def ledger_full_refresh(spark: SparkSession, data_dir: str, store: str | None = None, table: str | None = None) -> DataFrame:
@@ -144,7 +148,7 @@ def snapshot_to_table(spark: SparkSession, data_dir: str, table: str | None = No
     """Replace the ledger table with the current CSV snapshots, typed."""
     typed = load_snapshots(read_table(spark, data_dir, "csv_snapshots"))
     table = table or f"{catalog.run_database(spark, 'load')}.{LEDGER_TABLE}"
-    return catalog.replace_table(typed, table)
+    return catalog.replace_table(typed, table, max_records_per_file=LOAD_CHUNK_ROWS)
 
 
 def csv_snapshot_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
