@@ -3,7 +3,9 @@
 Every node starts with the smallest of itself and its neighbours as label;
 each round a node takes the smallest label among its neighbours' labels, and
 then the label of its label (pointer jumping), which shortens the remaining
-distance quickly.  Rounds stop when no label changes.  Each round is a few
+distance quickly.  Rounds stop when no label changes; labels only ever
+decrease and are bounded below by the smallest node, so the loop always
+ends, and it is not cut short by a fixed round count.  Each round is a few
 joins and aggregations over the edges, so nothing is gathered on the driver
 or in one task; labels are checkpointed every round to keep the plan short
 and to survive lost executors.
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def connected_components(edges: DataFrame, group: str, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each node of ``edges`` with the smallest node of its component.
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, group: str, src: str = "src", dst: st
         .select(group, F.col("a").alias("node"), "component")
         .checkpoint()
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         neighbour = (
             both.join(labels.select(group, F.col("node").alias("b"), F.col("component").alias("_c")), [group, "b"])
             .groupBy(group, "a")

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.components import connected_components
 from ledgerspark.plans import insights
 from ledgerspark.sources.tables import read_ledger
 
@@ -52,6 +53,22 @@ def test_linked_accounts_match_union_find(spark, data_root):
     assert got == expected
 
 
+def test_components_of_long_chain_and_hub(spark):
+    # A chain of 300 nodes given in scrambled order, a hub with 50 spokes in
+    # a second group, and a lone pair in that group.
+    order = [(i * 7919) % 299 for i in range(299)]
+    chain = [(1, f"n{i + 1:03d}", f"n{i:03d}") for i in order]
+    hub = [(2, "hub", f"s{i:02d}") for i in range(50)]
+    rows = chain + hub + [(2, "x", "y"), (2, "y", "x")]
+    edges = spark.createDataFrame(rows, "g long, src string, dst string")
+    got = {(r.g, r.node): r.component for r in connected_components(edges, "g").collect()}
+    expected = {(1, f"n{i:03d}"): "n000" for i in range(300)}
+    expected.update({(2, "hub"): "hub"})
+    expected.update({(2, f"s{i:02d}"): "hub" for i in range(50)})
+    expected.update({(2, "x"): "x", (2, "y"): "x"})
+    assert got == expected
+
+
 def test_forecast_is_for_the_month_after_the_last(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     out = {r.book_id: r for r in insights.expense_forecast(spark, data_dir).collect()}
