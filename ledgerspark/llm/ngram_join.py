@@ -43,6 +43,8 @@ from ledgerspark.operators.components import connected_components
 
 # An n-gram is common when one text in this many holds it, in some batch of texts.
 COMMON_ONE_IN = 50
+# N-grams that one task compares at a time; more texts make more tasks, not larger ones.
+RANGE_NGRAMS = 3_000_000
 # Members of one prefix tree; larger blocks are dealt over several.
 TREE_MEMBERS = 1000
 
@@ -187,53 +189,77 @@ def _deal_ngrams(width: int, ranges: int, common: np.ndarray) -> callable:
     return run
 
 
-def _shared_ngrams(table: pa.Table) -> pa.Table:
-    """Of one range: per class, its n-grams that other classes hold too, in the global order."""
-    part = np.uint64(table.column("range")[0].as_py())
-    classes, sizes, grams, common = [], [], [], []
-    for row in zip(*(table.column(c).to_pylist() for c in ("classes", "sizes", "owner", "grams", "common")), strict=True):
-        held = np.frombuffer(row[0], np.uint64)
-        own = np.frombuffer(row[2], np.uint16 if len(held) <= 1 << 16 else np.uint32)
-        classes.append(held[own])
-        sizes.append(np.frombuffer(row[1], np.uint32)[own])
-        grams.append(np.frombuffer(row[3], np.uint32))
-        common.append(np.unpackbits(np.frombuffer(row[4], np.uint8), count=len(own)).astype(bool))
-    classes, sizes, grams, common = map(np.concatenate, (classes, sizes, grams, common))
-    order = np.lexsort((classes, grams))
-    classes, sizes, grams, common = classes[order], sizes[order], grams[order], common[order]
-    fresh = np.ones(len(grams), bool)  # copies of one class in several batches count once
-    fresh[1:] = (grams[1:] != grams[:-1]) | (classes[1:] != classes[:-1])
-    classes, sizes, grams, common = classes[fresh], sizes[fresh], grams[fresh], common[fresh]
-    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-    holders = np.diff(np.r_[starts, len(grams)])
-    holders = np.repeat(holders, holders)
-    # Frequent first: 63 less the doubled binary logarithm, then the range and the hash; common ones lead.
-    level = np.uint64(63) - np.minimum(62, 2 * np.log2(np.maximum(holders, 1))).astype(np.uint64)
-    key = (level << np.uint64(58)) | ((part & np.uint64((1 << 26) - 1)) << np.uint64(32)) | grams.astype(np.uint64)
-    key[common] = mix(grams[common].astype(np.uint64)) >> np.uint64(6)
-    keep = common | (holders > 1)
-    classes, sizes, key = classes[keep], sizes[keep], key[keep]
-    order = np.argsort(classes, kind="stable")
-    classes, sizes, key = classes[order], sizes[order], key[order]
-    starts = np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]]) if len(classes) else np.zeros(0, np.int64)
-    offsets = pa.array((np.r_[starts, len(classes)] * 8).astype(np.int32))
-    runs = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(key.tobytes())])
-    return pa.table({"class": classes[starts].view(np.int64), "n": sizes[starts].astype(np.int64), "grams": runs})
+def _shared_ngrams(buckets: int) -> callable:
+    """Of one range: the n-grams that several classes hold, in the global order, packed by bucket of classes."""
+
+    def run(table: pa.Table) -> pa.Table:
+        part = np.uint64(table.column("range")[0].as_py())
+        classes, sizes, grams, common = [], [], [], []
+        for held, n, owner, codes, marks in zip(*(table.column(c) for c in ("classes", "sizes", "owner", "grams", "common")), strict=True):
+            held = np.frombuffer(held.as_buffer(), np.uint64)
+            owner = np.frombuffer(owner.as_buffer(), np.uint16 if len(held) <= 1 << 16 else np.uint32)
+            classes.append(held[owner])
+            sizes.append(np.frombuffer(n.as_buffer(), np.uint32)[owner])
+            grams.append(np.frombuffer(codes.as_buffer(), np.uint32))
+            common.append(np.unpackbits(np.frombuffer(marks.as_buffer(), np.uint8), count=len(owner)).astype(bool))
+        classes, sizes, grams, common = map(np.concatenate, (classes, sizes, grams, common))
+        order = np.argsort(grams, kind="stable")
+        again = grams[order]
+        again = np.r_[False, again[1:] == again[:-1]]
+        again[:-1] |= again[1:]  # most n-grams occur once and go no further
+        order = order[again | common[order]]
+        classes, sizes, grams, common = classes[order], sizes[order], grams[order], common[order]
+        order = np.lexsort((classes, grams))
+        classes, sizes, grams, common = classes[order], sizes[order], grams[order], common[order]
+        fresh = np.ones(len(grams), bool)  # copies of one class in several batches count once
+        fresh[1:] = (grams[1:] != grams[:-1]) | (classes[1:] != classes[:-1])
+        classes, sizes, grams, common = classes[fresh], sizes[fresh], grams[fresh], common[fresh]
+        starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
+        holders = np.diff(np.r_[starts, len(grams)])
+        holders = np.repeat(holders, holders)
+        # Frequent first: 63 less the doubled binary logarithm, then the range and the hash; common ones lead.
+        level = np.uint64(63) - np.minimum(62, 2 * np.log2(np.maximum(holders, 1))).astype(np.uint64)
+        key = (level << np.uint64(58)) | ((part & np.uint64((1 << 26) - 1)) << np.uint64(32)) | grams.astype(np.uint64)
+        key[common] = mix(grams[common].astype(np.uint64)) >> np.uint64(6)
+        keep = np.flatnonzero(common | (holders > 1))
+        keep = keep[np.lexsort((classes[keep], classes[keep] % np.uint64(buckets)))]
+        classes, sizes, key = classes[keep], sizes[keep], key[keep]
+        first = np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]][: len(classes)])
+        counts = np.diff(np.r_[first, len(classes)]).astype(np.uint32)
+        bucket = classes[first] % np.uint64(buckets)
+        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True][: len(bucket) + 1]) if len(bucket) else np.zeros(0, np.int64)
+        ends = np.r_[first, len(classes)]
+        rows = [
+            (int(bucket[a]), classes[first[a:b]].tobytes(), sizes[first[a:b]].tobytes(), counts[a:b].tobytes(), key[ends[a] : ends[b]].tobytes())
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+        ]
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        kinds = [pa.int32()] + [pa.binary()] * 4
+        return pa.table(dict(zip(("bucket", "classes", "sizes", "counts", "grams"), map(pa.array, columns, kinds), strict=True)))
+
+    return run
 
 
 def _candidates(similarity: Fraction) -> callable:
     """Classes with enough shared n-grams for a partner: the ordered set, and its rarest that a partner must meet."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for key, n, parts in zip(frame["class"], frame["n"], frame["parts"], strict=True):
-                least = -(-n * similarity.numerator // similarity.denominator)
-                if sum(map(len, parts)) < 8 * least:
-                    continue
-                grams = np.sort(np.frombuffer(b"".join(parts), np.uint64))
-                rows.append((key, n, len(grams) / n, grams.tobytes(), grams[least - 1 :].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["class", "n", "shared", "grams", "rarest"])
+    def run(table: pa.Table) -> pa.Table:
+        read = lambda column, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(column)])
+        counts = read("counts", np.uint32)
+        classes, sizes = (np.repeat(x, counts) for x in (read("classes", np.uint64), read("sizes", np.uint32)))
+        grams = read("grams", np.uint64)
+        order = np.lexsort((grams, classes))
+        classes, sizes, grams = classes[order], sizes[order], grams[order]
+        cuts = np.flatnonzero(np.r_[True, classes[1:] != classes[:-1], True])
+        rows = []
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            n = int(sizes[a])
+            least = -(-n * similarity.numerator // similarity.denominator)
+            if b - a >= least:
+                rows.append((int(classes[a : a + 1].view(np.int64)[0]), n, (b - a) / n, grams[a:b].tobytes(), grams[a + least - 1 : b].view(np.int64)))
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table(dict(zip(("class", "n", "shared", "grams", "rarest"), map(pa.array, columns, kinds), strict=True)))
 
     return run
 
@@ -316,7 +342,8 @@ def ngram_components(
     held = described.where("n < 0").groupBy("row").agg(F.sum("of").alias("of")).where(F.col("of") * 2 >= total)
     common = np.sort(np.array([r["row"] for r in held.select("row").collect()], np.int64).view(np.uint64))
 
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grams = described.agg(F.sum(F.greatest("n", F.lit(0)))).first()[0] or 0
+    ranges = max(2 * spark.sparkContext.defaultParallelism, grams // RANGE_NGRAMS)
     shared = (
         texts.select("text")
         .mapInArrow(
@@ -324,12 +351,10 @@ def ngram_components(
             "range int, classes binary, sizes binary, owner binary, grams binary, common binary",
         )
         .groupBy("range")
-        .applyInArrow(_shared_ngrams, "class long, n long, grams binary")
+        .applyInArrow(_shared_ngrams(ranges), "bucket int, classes binary, sizes binary, counts binary, grams binary")
     )
     sets = stored(
-        shared.groupBy("class")
-        .agg(F.first("n").alias("n"), F.collect_list("grams").alias("parts"))
-        .mapInPandas(_candidates(similarity), "class long, n long, shared double, grams binary, rarest array<long>"),
+        shared.groupBy("bucket").applyInArrow(_candidates(similarity), "class long, n long, shared double, grams binary, rarest array<long>"),
         "ngram-sets",
     )
     links = class_links(sets, similarity).withColumn("all", F.lit(0))
