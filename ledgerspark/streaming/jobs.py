@@ -66,7 +66,7 @@ def start_monthly_pnl(ledger: DataFrame, checkpoint: str, output: str, once: boo
 def streaming_monthly_pnl(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the ledger through the monthly report to the end; return the report."""
     root = root or work_dir(spark, "streaming_monthly_pnl")
-    query = start_monthly_pnl(stream_table(spark, data_dir, "raw_data", 1), f"{root}/checkpoint", f"{root}/report")
+    query = start_monthly_pnl(stream_table(spark, data_dir, "raw_data"), f"{root}/checkpoint", f"{root}/report")
     query.awaitTermination()
     report = spark.read.parquet(f"{root}/report")
     return report.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
@@ -81,11 +81,10 @@ def start_sheet_ingest(exports: DataFrame, books: DataFrame, root: str, checkpoi
     grids = S.configured_grids(exports, books)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         records = S.grid_records(batch, keep=["book_id", "exported_at", "export_id"], on_bad_header="skip")
         typed = typed_ledger(I.normalized(records), keep=["book_id", "exported_at", "export_id", "row_no"])
-        sinks.merge_versions(
-            spark, typed, root, "book_id", "exported_at", ["export_id", "row_no"], batch_id,
+        sinks.add_versions(
+            typed, root, "book_id", "exported_at", batch_id,
             batch_versions=batch.select("book_id", "exported_at"),
         )
 
@@ -96,9 +95,9 @@ def streaming_sheet_ingest(spark: SparkSession, data_dir: str, root: str | None
     """Stream the worksheet exports into the ledger to the end; return the ledger."""
     root = root or work_dir(spark, "streaming_sheet_ingest")
     books = read_table(spark, data_dir, "ledger_books")
-    query = start_sheet_ingest(stream_table(spark, data_dir, "sheet_exports", 1), books, f"{root}/ledger", f"{root}/checkpoint")
+    query = start_sheet_ingest(stream_table(spark, data_dir, "sheet_exports"), books, f"{root}/ledger", f"{root}/checkpoint")
     query.awaitTermination()
-    return sinks.read_versions(spark, f"{root}/ledger", "book_id", "exported_at").select(*BOOK_LEDGER_COLUMNS)
+    return sinks.read_versions(spark, f"{root}/ledger", "book_id", "exported_at", ["export_id", "row_no"]).select(*BOOK_LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -109,12 +108,11 @@ def start_snapshot_load(chunks: DataFrame, root: str, checkpoint: str, once: boo
     """Load snapshot chunks as they arrive; each key keeps only its newest snapshot."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         keep = ["object_key", "written_at", "snapshot_id", "book_id"]
         records = I.snapshot_records(batch, keep=keep)
         typed = typed_ledger(records, keep=keep + ["row_no"])
-        sinks.merge_versions(
-            spark, typed, root, "object_key", "written_at", ["snapshot_id", "row_no"], batch_id,
+        sinks.add_versions(
+            typed, root, "object_key", "written_at", batch_id,
             batch_versions=batch.select("object_key", "written_at"),
         )
 
@@ -124,9 +122,9 @@ def start_snapshot_load(chunks: DataFrame, root: str, checkpoint: str, once: boo
 def streaming_snapshot_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the snapshot chunks into the ledger to the end; return the ledger."""
     root = root or work_dir(spark, "streaming_snapshot_load")
-    query = start_snapshot_load(stream_table(spark, data_dir, "csv_snapshots", 1), f"{root}/ledger", f"{root}/checkpoint")
+    query = start_snapshot_load(stream_table(spark, data_dir, "csv_snapshots"), f"{root}/ledger", f"{root}/checkpoint")
     query.awaitTermination()
-    rows = sinks.read_versions(spark, f"{root}/ledger", "object_key", "written_at")
+    rows = sinks.read_versions(spark, f"{root}/ledger", "object_key", "written_at", ["snapshot_id", "row_no"])
     return rows.select(*LEDGER_COLUMNS, "book_id")
 
 
@@ -135,30 +133,27 @@ def streaming_snapshot_load(spark: SparkSession, data_dir: str, root: str | None
 
 
 def start_load_gap_alerts(runs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the gap alerts of every book current as run records arrive.
-
-    Each micro-batch adds its completed loads to the book's set of distinct
-    load times and recomputes the alerts of the books it touched, so late
-    records that fall between two earlier loads correct the earlier alerts.
-    """
+    """Keep every book's load times as run records arrive, for ``gap_alerts``."""
     loads = R.completed_loads(runs).select("book_id", "finished_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = sinks.merge_distinct(spark, batch, f"{root}/loads", "book_id", ["book_id", "finished_at"], batch_id)
-        alerts = R.gaps_between(merged).withColumn("revision", F.lit(batch_id).cast("long"))
-        touched = batch.select("book_id").distinct().withColumn("revision", F.lit(batch_id).cast("long"))
-        sinks.merge_versions(
-            spark, alerts, f"{root}/alerts", "book_id", "revision", ["from_loaded_at"], batch_id, batch_versions=touched
-        )
+        sinks.add_batch(batch.distinct(), f"{root}/loads", batch_id)
 
     return _start(loads, checkpoint, update, once=once)
 
 
+def gap_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every over-threshold gap between the load times under ``root``.
+
+    They are worked out from all loads so far, so a late record between two
+    earlier loads corrects the alert about them.
+    """
+    return R.gaps_between(sinks.read_batches(spark, f"{root}/loads").distinct())
+
+
 def load_gap_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the run log to the end; return every over-threshold gap between loads."""
     root = root or work_dir(spark, "load_gap_alerts")
-    query = start_load_gap_alerts(stream_table(spark, data_dir, "load_runs", 1), root, f"{root}/checkpoint")
+    query = start_load_gap_alerts(stream_table(spark, data_dir, "load_runs"), root, f"{root}/checkpoint")
     query.awaitTermination()
-    alerts = sinks.read_versions(spark, f"{root}/alerts", "book_id", "revision")
-    return alerts.select("book_id", "from_loaded_at", "to_loaded_at", "gap_seconds", "level")
+    return gap_alerts(spark, root).select("book_id", "from_loaded_at", "to_loaded_at", "gap_seconds", "level")

@@ -1,115 +1,48 @@
-"""Keyed result tables that micro-batches update by replacing whole keys.
+"""Result tables that micro-batches add to, safe to restart at any point.
 
-A result table is a parquet folder partitioned by a key column (a book, a
-snapshot key).  A micro-batch rewrites only the keys it touches, through
-dynamic partition overwrite, so the cost of a batch follows the keys it
-carries, not the size of the table.  Each batch first materialises the new
-content of its keys in a staging folder named after the batch: the table is
-never read and overwritten by the same job, and replaying a batch after a
-failure rewrites the same content.
+Each micro-batch writes its rows once, to a folder of its own.  A batch that
+was stopped is replayed under the same number and rewrites that folder alone,
+so what other batches wrote is never touched.
 
-For versioned content (a book's exports, a key's snapshots) a small table of
-heads records the newest version seen per key.  Readers join rows to heads,
-so a late, older version never replaces a newer one, and a newer version
-with no rows at all still hides the older rows.
+For versioned content (a book's exports, a key's snapshots) each batch also
+notes which versions it saw.  Readers keep the rows of the newest version of
+each key, so a late, older version never replaces a newer one, and a newer
+version with no rows at all still hides the older rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch; again, if it is replayed."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def replace_keys(spark: SparkSession, rows: DataFrame, path: str, key: str, staging: str) -> None:
-    """Replace the partitions of ``path`` for every key present in ``rows``."""
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all micro-batches."""
+    return spark.read.parquet(path).drop("batch")
 
 
-def merge_versions(
-    spark: SparkSession,
-    batch: DataFrame,
-    root: str,
-    key: str,
-    version: str,
-    record_id: list[str],
-    batch_id: int,
-    batch_versions: DataFrame | None = None,
-) -> None:
-    """Fold one micro-batch of versioned rows into the table under ``root``.
+def add_versions(rows: DataFrame, root: str, key: str, version: str, batch_id: int, batch_versions: DataFrame | None = None) -> None:
+    """Add one micro-batch of versioned rows to the table under ``root``.
 
-    ``batch`` holds rows of some versions of some keys; ``record_id`` names
-    the columns that identify a row within its version, so rows seen twice
-    (a replayed batch) are kept once.  Only the newest version of each key
-    is kept.  ``batch_versions`` (key, version) lists versions the batch
-    announces even if they carry no rows; by default the versions of
-    ``batch``.
+    ``batch_versions`` (key, version) lists versions that the batch announces
+    even if they carry no rows; by default the versions of ``rows``.
     """
-    rows_path, heads_path = f"{root}/rows", f"{root}/heads"
-    announced = batch.select(key, version) if batch_versions is None else batch_versions.select(key, version)
-    batch_heads = announced.groupBy(key).agg(F.max(version).alias(version))
-    heads = _read_or_none(spark, heads_path, batch_heads.schema)
-    all_heads = batch_heads if heads is None else heads.unionByName(batch_heads)
-    new_heads = all_heads.groupBy(key).agg(F.max(version).alias(version))
-    touched = batch_heads.select(key)
-    existing = _read_or_none(spark, rows_path, batch.schema)
-    candidates = batch if existing is None else existing.join(touched, key, "left_semi").unionByName(batch)
-    kept = candidates.join(new_heads, [key, version], "left_semi").dropDuplicates([key, version, *record_id])
-    replace_keys(spark, kept, rows_path, key, f"{root}/staging/rows-{batch_id}")
-    new_heads.write.mode("overwrite").parquet(f"{root}/staging/heads-{batch_id}")
-    spark.read.parquet(f"{root}/staging/heads-{batch_id}").write.mode("overwrite").parquet(heads_path)
+    announced = rows if batch_versions is None else batch_versions
+    add_batch(rows, f"{root}/rows", batch_id)
+    add_batch(announced.groupBy(key).agg(F.max(version).alias(version)), f"{root}/heads", batch_id)
 
 
-def _read_partitioned(spark: SparkSession, path: str, key: str, key_type) -> DataFrame:
-    """A key-partitioned folder with the key read as text, then typed as ``key_type``.
+def read_versions(spark: SparkSession, root: str, key: str, version: str, record_id: list[str] | None = None) -> DataFrame:
+    """Rows of the newest version of every key.
 
-    Partition values are read without type inference, which would otherwise
-    turn a text key such as ``007`` into the number 7, and a long key into an
-    int.
+    With ``record_id``, the columns that identify a row within its version,
+    rows that the source delivered twice count once.
     """
-    setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    previous = spark.conf.get(setting, "true")
-    spark.conf.set(setting, "false")
-    try:
-        rows = spark.read.parquet(path)
-    finally:
-        spark.conf.set(setting, previous)
-    return rows.withColumn(key, F.col(key).cast(key_type))
-
-
-def read_versions(spark: SparkSession, root: str, key: str, version: str) -> DataFrame:
-    """Rows of the newest version of every key."""
-    heads = spark.read.parquet(f"{root}/heads")
-    rows = _read_partitioned(spark, f"{root}/rows", key, heads.schema[key].dataType)
-    return rows.join(heads, [key, version], "left_semi")
-
-
-def merge_distinct(
-    spark: SparkSession, batch: DataFrame, root: str, key: str, columns: list[str], batch_id: int
-) -> DataFrame:
-    """Add a micro-batch's distinct rows to the set kept under ``root``.
-
-    Returns the full, de-duplicated rows of the keys the batch touched.
-    """
-    rows_path = f"{root}/rows"
-    touched = batch.select(key).distinct()
-    existing = _read_or_none(spark, rows_path, batch.schema)
-    candidates = batch if existing is None else existing.join(touched, key, "left_semi").unionByName(batch)
-    merged = candidates.select(*columns).distinct()
-    staging = f"{root}/staging/rows-{batch_id}"
-    replace_keys(spark, merged, rows_path, key, staging)
-    return spark.read.parquet(staging)
+    heads = read_batches(spark, f"{root}/heads").groupBy(key).agg(F.max(version).alias(version))
+    rows = read_batches(spark, f"{root}/rows").join(heads, [key, version], "left_semi")
+    return rows.dropDuplicates([key, version, *record_id]) if record_id else rows

@@ -72,12 +72,12 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root):
 
 def test_keys_keep_their_type_and_text(spark, scratch):
     rows = spark.createDataFrame([("007", 1, "a"), ("7", 1, "b")], "k string, v long, x string")
-    sinks.merge_versions(spark, rows, f"{scratch}/t", "k", "v", ["x"], 0)
+    sinks.add_versions(rows, f"{scratch}/t", "k", "v", 0)
     got = sinks.read_versions(spark, f"{scratch}/t", "k", "v")
     assert dict(got.dtypes)["k"] == "string"
     assert sorted(r.k for r in got.collect()) == ["007", "7"]
     longs = spark.createDataFrame([(10001, 1, "a")], "b long, v long, x string")
-    sinks.merge_versions(spark, longs, f"{scratch}/u", "b", "v", ["x"], 0)
+    sinks.add_versions(longs, f"{scratch}/u", "b", "v", 0)
     assert dict(sinks.read_versions(spark, f"{scratch}/u", "b", "v").dtypes)["b"] == "bigint"
 
 
@@ -99,7 +99,7 @@ def test_late_load_record_corrects_earlier_alerts(spark, scratch):
     def alerts():
         stream = spark.readStream.schema(LOAD_RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
         jobs.start_load_gap_alerts(stream, root, f"{scratch}/ckpt").awaitTermination()
-        rows = sinks.read_versions(spark, f"{root}/alerts", "book_id", "revision").collect()
+        rows = jobs.gap_alerts(spark, root).collect()
         return sorted((r.from_loaded_at, r.gap_seconds, r.level) for r in rows)
 
     add([run(1, t0), run(2, t0 + 20 * h)])
@@ -134,3 +134,15 @@ def test_snapshot_stream_keeps_newest_even_when_empty(spark, scratch):
     assert rows() == ["rent"]
     add([(3, 3, "k", t0 + dt.timedelta(days=2), 0, f"{head}\n")])
     assert rows() == []
+
+
+def test_replayed_batch_keeps_what_others_wrote(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, v long, x string")
+    sinks.add_versions(rows((1, 1, "a"), (2, 1, "b")), scratch, "k", "v", 0)
+    # Stopped before its versions were noted, then replayed.
+    sinks.add_batch(rows((2, 2, "half")), f"{scratch}/rows", 1)
+    read = lambda: sorted(r.x for r in sinks.read_versions(spark, scratch, "k", "v", ["x"]).collect())
+    assert read() == ["a", "b"]
+    sinks.add_versions(rows((2, 2, "c"), (2, 2, "d")), scratch, "k", "v", 1)
+    sinks.add_versions(rows((2, 1, "late"), (2, 2, "d")), scratch, "k", "v", 2)
+    assert read() == ["a", "c", "d"]
