@@ -61,11 +61,17 @@ def canonical_integer(text: Column) -> Column:
     return F.when(negative & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
+def _finite(text: Column) -> Column:
+    """The text as a double; NULL beyond the range of doubles."""
+    value = text.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def double_text(value: Column) -> Column:
-    """The shortest text that reads back as the same double, as Python prints it.
+    """The shortest text that reads back as the same double, with a decimal point.
 
     Plain notation with a decimal point for magnitudes from 1e-4 up to 1e16
-    (``1200.5``, ``1000.0``), exponent notation beyond (``1e+16``,
+    (``1200.5``, ``1000.0``), exponent notation beyond (``1.0e+16``,
     ``1.5e-05``).  The plain form comes from the exact decimal of the double's
     shortest digits; the exponent form rewrites the JVM's text of the double.
     """
@@ -73,13 +79,11 @@ def double_text(value: Column) -> Column:
     plain = F.regexp_replace(value.try_cast("decimal(38,22)").cast("string"), "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     text = value.cast("string")
-    sci = F.regexp_replace(text, r"\.0E", "E")
-    sci = F.regexp_replace(sci, r"E(-?)([0-9])$", "E$10$2")
+    sci = F.regexp_replace(text, r"E(-?)([0-9])$", "E$10$2")
     sci = F.regexp_replace(F.regexp_replace(sci, r"E([0-9])", "e+$1"), "E-", "e-")
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(value == 0, F.when(text.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
-        .when(size == float("inf"), F.when(value > 0, F.lit("inf")).otherwise(F.lit("-inf")))
         .when((size >= 1e16) | (size < 1e-4), sci)
         .otherwise(plain)
     )
@@ -124,7 +128,7 @@ def normalize_numeric_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     rewritten = F.transform(
         classified,
         lambda s: F.when(s["k"] == 1, canonical_integer(s["b"]))
-        .when(s["k"] == 2, double_text(F.when(s["k"] == 2, s["b"]).try_cast("double")))
+        .when(s["k"] == 2, F.coalesce(double_text(_finite(F.when(s["k"] == 2, s["b"]))), s["c"]))
         .otherwise(s["c"]),
     )
     packed = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in columns], rewritten.alias("_cells"))

@@ -29,7 +29,8 @@ HEAVY_HITTER_SHARE = 0.01
 def approx_distinct_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct payees per book and year."""
     rows = read_ledger(spark, data_dir).where(F.col("year").isNotNull() & F.col("to").isNotNull())
-    sketches = rows.groupBy("book_id", "year").agg(F.hll_sketch_agg("to", HLL_LG_K).alias("_sketch"))
+    # The sketch passes over empty text, so every name gets a sign in front.
+    sketches = rows.groupBy("book_id", "year").agg(F.hll_sketch_agg(F.concat(F.lit("="), "to"), HLL_LG_K).alias("_sketch"))
     return sketches.select("book_id", "year", F.hll_sketch_estimate("_sketch").cast("long").alias("payees"))
 
 

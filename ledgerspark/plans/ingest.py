@@ -17,7 +17,7 @@ from ledgerspark.functions import cells as X
 from ledgerspark.operators.spread import spread_target
 from ledgerspark.operators.typing import typed_ledger
 from ledgerspark.schema import BOOK_LEDGER_COLUMNS, LEDGER_COLUMNS
-from ledgerspark.session import work_dir
+from ledgerspark.session import shared_path
 from ledgerspark.sources import catalog
 from ledgerspark.sources import csv_text as CT
 from ledgerspark.sources import sheets as S
@@ -26,11 +26,6 @@ from ledgerspark.sources.tables import read_ledger, read_table
 
 LEDGER_TABLE = "raw_data"
 
-# Rows per file of a loaded ledger table: loads are written in chunks of this
-# many rows, which keeps files a size later scans split evenly.
-LOAD_CHUNK_ROWS = 500_000
-
-
 # ---------------------------------------------------------------------------
 # Worksheet records
 
@@ -56,7 +51,8 @@ def normalized(records: DataFrame) -> DataFrame:
 def current_records(exports: DataFrame, books: DataFrame) -> DataFrame:
     """Normalised records of each book's newest export on its sheet, with its snapshot key.
 
-    Grids whose header repeats a name or lacks a ledger column are left out.
+    Grids whose header repeats a name, lacks a ledger column or has an empty
+    cell are left out.
     """
     grids = S.current_exports(S.configured_grids(exports, books))
     keys = books.select("book_id", F.col("snapshot_key"))
@@ -102,7 +98,7 @@ def sheet_to_snapshot(spark: SparkSession, data_dir: str, store: str | None = No
     Returns the records read back from the written snapshots, as text.
     """
     exports, books = _exports_and_books(spark, data_dir)
-    store = store or work_dir(spark, "sheet_to_snapshot") + "/snapshots"
+    store = store or shared_path(spark, "snapshots")
     publish_snapshots(exports, books, store)
     return SF.text_cells(read_published(spark, store, books), LEDGER_COLUMNS)
 
@@ -121,14 +117,14 @@ def refresh_ledger(
     """The whole ingest job: exports to snapshots, snapshots to the ledger table."""
     publish_snapshots(exports, books, store)
     typed = typed_ledger(read_published(spark, store, books))
-    return catalog.replace_table(typed, table, max_records_per_file=LOAD_CHUNK_ROWS)
+    return catalog.replace_table(typed, table)
 
 
 def ledger_full_refresh(spark: SparkSession, data_dir: str, store: str | None = None, table: str | None = None) -> DataFrame:
     """Refresh the ledger table from the current worksheet exports."""
     exports, books = _exports_and_books(spark, data_dir)
-    store = store or work_dir(spark, "ledger_full_refresh") + "/snapshots"
-    table = table or f"{catalog.run_database(spark, 'refresh')}.{LEDGER_TABLE}"
+    store = store or shared_path(spark, "snapshots")
+    table = table or f"{catalog.default_database(spark)}.{LEDGER_TABLE}"
     return refresh_ledger(spark, exports, books, store, table)
 
 
@@ -147,13 +143,13 @@ def load_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_to_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Replace the ledger table with the current CSV snapshots, typed."""
     typed = load_snapshots(read_table(spark, data_dir, "csv_snapshots"))
-    table = table or f"{catalog.run_database(spark, 'load')}.{LEDGER_TABLE}"
-    return catalog.replace_table(typed, table, max_records_per_file=LOAD_CHUNK_ROWS)
+    table = table or f"{catalog.default_database(spark)}.{LEDGER_TABLE}"
+    return catalog.replace_table(typed, table)
 
 
 def csv_snapshot_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the ledger as one CSV snapshot and read it back typed."""
-    path = path or work_dir(spark, "csv_snapshot_sink") + "/raw_data.csv"
+    path = path or shared_path(spark, "raw_data.csv")
     SF.write_snapshot(read_ledger(spark, data_dir).select(*BOOK_LEDGER_COLUMNS), path)
     back = SF.read_snapshot(spark, path, BOOK_LEDGER_COLUMNS)
     return typed_ledger(back, BOOK_LEDGER_COLUMNS, keep=[])
@@ -186,9 +182,12 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_and(F.when(present, X.is_integer_text(F.col("_v")))).alias("_int"),
         F.bool_and(F.when(present, X.is_number_text(F.col("_v")))).alias("_num"),
     )
+    # A snapshot may have a header and no lines.
+    names = grids.select("object_key", F.explode(F.try_element_at("values", F.lit(1))).alias("column_name"))
+    profile = names.distinct().join(profile, ["object_key", "column_name"], "left")
     return profile.select(
         "object_key", "column_name", X.inferred_type(F.col("_bool"), F.col("_int"), F.col("_num")).alias("inferred_type"),
-        "null_count", "rows",
+        F.coalesce("null_count", F.lit(0)).alias("null_count"), F.coalesce("rows", F.lit(0)).alias("rows"),
     )
 
 
@@ -254,13 +253,7 @@ def stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book, record counts of the current export, current snapshot and ledger."""
     exports, books = _exports_and_books(spark, data_dir)
     grids = S.current_exports(S.configured_grids(exports, books))
-    header = S.header_of(F.col("values"))
-    wanted = F.array(*[F.lit(c) for c in LEDGER_COLUMNS])
-    good = grids.where(
-        header.isNotNull()
-        & (F.size(F.array_distinct(header)) == F.size(header))
-        & (F.size(F.array_except(wanted, header)) == 0)
-    )
+    good = grids.where(F.size(S.header_problems(F.col("values"), F.lit(True))) == 0)
     export_counts = good.groupBy("book_id").agg(F.sum(F.size("values") - 1).alias("export_records"))
     snapshots = read_table(spark, data_dir, "csv_snapshots")
     chunks = CT.current_snapshots(snapshots)

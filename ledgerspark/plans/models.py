@@ -8,13 +8,14 @@ report until the next build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import calendar as K
 from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.plans.sql_common import EXPENSE_LIST, INCOME_LIST
 from ledgerspark.sources import catalog
 from ledgerspark.sources.tables import read_ledger, table_path
@@ -47,14 +48,14 @@ SELECT year, month, expenses, income, savings FROM (
 
 def build_dimension(ledger: DataFrame, table: str) -> DataFrame:
     """Rebuild the stored type dimension from the ledger."""
-    return catalog.replace_table(P.type_dimension(ledger), table, check=False)
+    return catalog.replace_table(P.type_dimension(ledger), table)
 
 
 def register_ledger(spark: SparkSession, table: str, path: str) -> None:
     """Register parquet ledger files as a catalog table (metadata only, no copy)."""
     if "." in table:
         catalog.ensure_database(spark, table.split(".")[0])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote_name(table)} USING parquet LOCATION '{path}'")
+    catalog.register_files(spark, table, path)
 
 
 def build(spark: SparkSession, database: str, ledger_table: str) -> DataFrame:
@@ -68,7 +69,7 @@ def build(spark: SparkSession, database: str, ledger_table: str) -> DataFrame:
 
 def binary_type(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Build and store the type dimension; rows sorted by label."""
-    table = table or f"{catalog.run_database(spark, 'models')}.binary_type"
+    table = table or f"{catalog.default_database(spark)}.binary_type"
     stored = build_dimension(read_ledger(spark, data_dir), table)
     return stored.orderBy("binary_type")
 
@@ -82,8 +83,8 @@ FROM raw_data ORDER BY binary_type
 
 def build_models(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the dimension and publish the report view; rows read through the view."""
-    database = database or catalog.run_database(spark, "models")
-    ledger = f"{database}.raw_data"
+    database = database or catalog.default_database(spark)
+    ledger = f"{database}.ledger_files"
     register_ledger(spark, ledger, table_path(data_dir, "raw_data"))
     return build(spark, database, ledger)
 
@@ -92,27 +93,21 @@ def stale_dimension_report(spark: SparkSession, data_dir: str, built_through: tu
     """Months reported through a dimension built earlier, beside a fresh build.
 
     The earlier dimension is the one a build would have made when the ledger
-    held only the periods up to ``built_through`` (default: the first
-    period present).  Per valid month: the report through that dimension,
-    the report through a fresh one, and the rows and listed types that the
-    stale dimension silently drops.
+    held only the periods up to ``built_through``; by default each book has
+    its own, built after its first period.  Per valid month: the report
+    through that dimension, the report through a fresh one, and the rows and
+    listed types that the stale dimension silently drops.
     """
-    ledger = read_ledger(spark, data_dir)
-    periods = ledger.where(K.valid_period())
+    periods = read_ledger(spark, data_dir).where(K.valid_period())
     index = K.month_index()
-    if built_through is None:
-        cutoff = periods.agg(F.min(index)).first()[0]
-    else:
-        cutoff = built_through[0] * 12 + built_through[1] - 1
-    earlier = periods.where(index <= F.lit(cutoff)) if cutoff is not None else periods.limit(0)
-    known = (
-        P.type_dimension(earlier)
-        .where(F.col("binary_type") != C.UNASSIGNED)
-        .select(F.col("type").alias("_type"), F.col("binary_type").alias("_stale"))
-    )
+    seen = periods.where(C.is_listed("type")).groupBy("book_id", "type").agg(F.min(index).alias("_seen"))
+    built = periods.groupBy("book_id").agg(F.min(index).alias("_built"))
+    if built_through is not None:
+        built = built.withColumn("_built", F.lit(built_through[0] * 12 + built_through[1] - 1))
+        seen = seen.withColumn("_seen", F.min("_seen").over(Window.partitionBy("type")))
+    known = seen.join(built, "book_id").where("_seen <= _built").select("book_id", "type", C.listed_label("type").alias("_stale"))
     rows = periods.where(C.is_listed("type")).withColumn("_fresh", C.listed_label("type"))
-    # ``known`` holds only listed types, each once: at most thirteen rows.
-    labelled = rows.join(F.broadcast(known), rows["type"] == known["_type"], "left")
+    labelled = rows.join(bounded_broadcast(known), ["book_id", "type"], "left")
     zero = F.lit(0).cast(M.MONEY)
 
     def side(label_col: str, label: str):

@@ -150,7 +150,7 @@ WHERE l.rn = 1 AND l.state IN ('FAILED', 'CRASHED', 'CANCELLED')
 def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book, flow and state: runs, rows written, last start and median duration."""
     keys = ["book_id", "flow", "state"]
-    runs = read_table(spark, data_dir, "load_runs").dropDuplicates(["run_id"])
+    runs = read_table(spark, data_dir, "load_runs").distinct()
     summary = runs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("runs"),
         F.sum("rows_written").alias("rows_written"),

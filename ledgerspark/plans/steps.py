@@ -40,21 +40,21 @@ def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV-inferred ledger into a new dataset, replacing the table."""
-    table = f"{catalog.run_database(spark, 'replace')}.raw_data"
+    """Load the CSV-inferred ledger into a table, replacing the previous one."""
+    table = f"{catalog.default_database(spark)}.inferred_ledger"
     return catalog.replace_table(csv_infer_scan(spark, data_dir), table)
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the ledger files as a catalog table and read it by name."""
-    table = f"{catalog.run_database(spark, 'scan')}.raw_data"
+    table = f"{catalog.default_database(spark)}.ledger_files"
     models.register_ledger(spark, table, table_path(data_dir, "raw_data"))
     return spark.table(catalog.quote_name(table))
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the type dimension as a table and read the stored rows."""
-    table = f"{catalog.run_database(spark, 'materialize')}.binary_type"
+    table = f"{catalog.default_database(spark)}.binary_type"
     return models.build_dimension(read_ledger(spark, data_dir), table)
 
 
@@ -196,7 +196,7 @@ def net_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = fill_missing_totals(spark, data_dir)
     return filled.select(
         "year", "month", M.difference(F.col("income").cast(M.MONEY), F.col("expenses").cast(M.MONEY)).alias("savings")
-    ).distinct()
+    )
 
 
 def union_distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ SELECT year, month, IFNULL(expenses, 0) AS expenses, IFNULL(income, 0) AS income
 """
 
 NET_SAVINGS_SQL = f"""
-SELECT DISTINCT year, month,
+SELECT year, month,
        CAST(ROUND(CAST(income AS DECIMAL(24,6)) - CAST(expenses AS DECIMAL(24,6)), 2) AS DOUBLE) AS savings
 FROM ({FILL_MISSING_TOTALS_SQL})
 """

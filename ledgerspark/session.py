@@ -54,3 +54,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint folder for one run of a job."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/ledgerspark-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The folder that jobs use for ``name`` in every run, beside the checkpoints."""
+    return f"{checkpoint_dir(spark).rstrip('/').rsplit('/', 1)[0]}/ledgerspark/{name}"

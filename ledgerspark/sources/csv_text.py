@@ -28,6 +28,7 @@ def parse_csv_text(text: str | None) -> list[list[str]] | None:
     """Rows of one CSV document; blank lines are skipped."""
     if text is None:
         return None
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as Spark can hold
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     return [row for row in reader if row]
 

@@ -73,8 +73,9 @@ def grid_records(
     ``columns`` are the header names to bind (default: the nine ledger
     columns); ``keep`` are grid columns carried to every record.  The record
     number ``row_no`` starts at 1.  A grid whose header repeats a name or
-    lacks one of ``columns`` is an error (``on_bad_header="error"``) or is
-    skipped (``"skip"``).  ``spread_to`` spreads the records over that many
+    lacks one of ``columns`` is an error (``on_bad_header="error"``).  With
+    ``"skip"`` every grid that ``header_problems`` finds fault with as a
+    ledger is left out.  ``spread_to`` spreads the records over that many
     tasks, hashed on the ``spread_by`` columns if given (see
     ``operators.spread``).
     """
@@ -88,7 +89,7 @@ def grid_records(
         | (F.size(F.array_except(wanted, header)) > 0)
     )
     if on_bad_header == "skip":
-        checked = grids.where(~bad)
+        checked = grids.where(F.size(header_problems(F.col("values"), F.lit(True))) == 0)
         bound_header = header
     else:
         # The check sits in a projection, not a filter, so that it only sees

@@ -13,7 +13,7 @@ from ledgerspark.sources.csv_text import parse_csv_text
 CELLS = [
     "007", "1,200", "1,200.50", "1e3", "12d", "PHP 50", "N/A", "", "1_000", " 42 ", "-0", "+5", "-007.50",
     "0.0001", "0.00001", "12345678.9", "1e16", "1.5e20", "123456789012345678901234567890", ".5", "5.",
-    "-1.5E-7", "09", "2023.0", "abc", None, "1,2,3", "99999999999999999", "0.1", "\t7\n", "1.7976931348623157e308",
+    "-1.5E-7", "09", "2023.0", "abc", None, "1,2,3", "99999999999999999", "0.1", "\t7\n", "1.7976931348623157e308", "1e20", "-2E-9", "1e999",
 ]
 
 
@@ -25,7 +25,8 @@ def python_numericise(value):
     if re.fullmatch(r"[+-]?[0-9]+", bare):
         return str(int(bare))
     if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", bare):
-        return repr(float(bare))
+        number = repr(float(bare))
+        return value if "inf" in number else number if "." in number else number.replace("e", ".0e")
     return value
 
 
