@@ -44,7 +44,7 @@ from ledgerspark.operators.components import connected_components
 # An n-gram is common when one text in this many holds it, in some batch of texts.
 COMMON_ONE_IN = 50
 # N-grams that one task compares at a time; more texts make more tasks, not larger ones.
-RANGE_NGRAMS = 3_000_000
+RANGE_NGRAMS = 4_000_000
 # Members of one prefix tree; larger blocks are dealt over several.
 TREE_MEMBERS = 1000
 
@@ -178,8 +178,8 @@ def _deal_ngrams(width: int, ranges: int, common: np.ndarray) -> callable:
             for r in np.flatnonzero(np.diff(cuts)):
                 at = order[cuts[r] : cuts[r + 1]]
                 held, own = np.unique(owner[at], return_inverse=True)
-                own = own.astype(np.uint16 if len(held) <= 1 << 16 else np.uint32)
-                rows.append((int(r), classes[held].tobytes(), sizes[held].tobytes(), own.tobytes(),
+                own, size = (x.astype(np.uint16 if x.max() < 1 << 16 else np.uint32) for x in (own, sizes[held]))
+                rows.append((int(r), classes[held].tobytes(), size.tobytes(), own.tobytes(),
                              grams[at].astype(np.uint32).tobytes(), np.packbits(is_common[at]).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 5, strict=True)],
@@ -197,10 +197,11 @@ def _shared_ngrams(buckets: int) -> callable:
         classes, sizes, grams, common = [], [], [], []
         for held, n, owner, codes, marks in zip(*(table.column(c) for c in ("classes", "sizes", "owner", "grams", "common")), strict=True):
             held = np.frombuffer(held.as_buffer(), np.uint64)
-            owner = np.frombuffer(owner.as_buffer(), np.uint16 if len(held) <= 1 << 16 else np.uint32)
+            codes = np.frombuffer(codes.as_buffer(), np.uint32)
+            owner, n = (np.frombuffer(x.as_buffer(), f"u{x.as_buffer().size // k}") for x, k in ((owner, len(codes)), (n, len(held))))
             classes.append(held[owner])
-            sizes.append(np.frombuffer(n.as_buffer(), np.uint32)[owner])
-            grams.append(np.frombuffer(codes.as_buffer(), np.uint32))
+            sizes.append(n[owner].astype(np.uint32))
+            grams.append(codes)
             common.append(np.unpackbits(np.frombuffer(marks.as_buffer(), np.uint8), count=len(owner)).astype(bool))
         classes, sizes, grams, common = map(np.concatenate, (classes, sizes, grams, common))
         order = np.argsort(grams, kind="stable")
