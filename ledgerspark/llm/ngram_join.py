@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.tables import read_table, stored
-from ledgerspark.llm.words import mix, shingle_hashes, texts_words
+from ledgerspark.llm.words import mix, shingle_hashes, text_slices, texts_words
 from ledgerspark.operators.components import connected_components
 
 # An n-gram is common when one text in this many holds it, in some batch of texts.
@@ -119,8 +119,15 @@ class PrefixTree:
 def _describe_texts(width: int) -> callable:
     """Per text its set's size and fingerprint; per batch the n-grams that many of its texts hold."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = 0
+            for part in text_slices(batch.column("text"), 8 << 20):
+                yield batch.slice(at, len(part))
+                at += len(part)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
             sizes, prints, sets = [], [], {}
             for words in texts_words(batch.column("text")):
                 grams = np.unique(shingle_hashes(words, width))
@@ -165,15 +172,19 @@ def _deal_ngrams(width: int, ranges: int, common: np.ndarray) -> callable:
             sizes = np.array([len(x) for x in sets.values()], np.uint32)
             owner = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
             grams = np.concatenate(list(sets.values()))
-            part = ((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            del sets
+            part = grams >> np.uint64(32)
+            part *= np.uint64(ranges)
+            part >>= np.uint64(32)
+            part = part.astype(np.uint32)
             if len(common):  # these stay with their class: any range will do to hand them on
                 place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                 is_common = common[place] == grams
-                part[is_common] = classes[owner[is_common]] % np.uint64(ranges)
+                part[is_common] = (classes[owner[is_common]] % np.uint64(ranges)).astype(np.uint32)
             else:
                 is_common = np.zeros(len(grams), bool)
-            order = np.argsort(part.astype(np.uint32), kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint64))
+            order = np.argsort(part, kind="stable").astype(np.uint32)
+            cuts = np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint32))
             rows = []
             for r in np.flatnonzero(np.diff(cuts)):
                 at = order[cuts[r] : cuts[r + 1]]

@@ -132,8 +132,12 @@ def fit_chain(texts: list[np.ndarray], labels: np.ndarray, place: np.ndarray) ->
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features = pa.array([x.tobytes() for x in text_features(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in CATEGORIES), features], names=[*CATEGORIES, "features"])
+        at = 0
+        for part in text_slices(batch.column("text")):
+            features = pa.array([x.tobytes() for x in text_features(part)], pa.binary())
+            marks = batch.slice(at, len(part))
+            at += len(part)
+            yield pa.RecordBatch.from_arrays([*(marks.column(c) for c in CATEGORIES), features], names=[*CATEGORIES, "features"])
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +201,7 @@ def toxicity_scores(chain: ClassifierChain, text: F.Column) -> F.Column:
     held = SparkSession.active().sparkContext.broadcast(chain)
 
     def score(texts: pa.Array) -> pa.Array:
-        known = held.value.predict(list(text_features(texts)))
+        known = np.concatenate([held.value.predict(list(text_features(part))) for part in text_slices(texts)] or [np.zeros((0, len(CATEGORIES)))])
         return pa.StructArray.from_arrays([pa.array(known[:, k]) for k in range(len(CATEGORIES))], names=list(CATEGORIES))
 
     return F.arrow_udf(score, "struct<" + ", ".join(f"{c}: double" for c in CATEGORIES) + ">")(text)
