@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.tables import read_table, stored
 from ledgerspark.llm.words import mix, shingle_hashes, text_slices, texts_words
 from ledgerspark.operators.components import connected_components
+from ledgerspark.operators.joins import bounded_broadcast
 
 # An n-gram is common when one text in this many holds it, in some batch of texts.
 COMMON_ONE_IN = 50
@@ -374,7 +375,8 @@ def ngram_components(
     # Copies share a class, so a class's smallest id is settled before classes are joined.
     smallest = rows.where("n > 0").groupBy("class").agg(F.min("id").alias("least"))
     grouped = stored(smallest.join(joined, "class", "left"), "ngram-groups")
-    heads = grouped.where("group is not null").groupBy("group").agg(F.min("least").alias("head"))
+    # One row per group: where few enough, a group of many classes needn't gather in one task to learn its head.
+    heads = bounded_broadcast(grouped.where("group is not null").groupBy("group").agg(F.min("least").alias("head")))
     component = grouped.join(heads, "group", "left").select("class", F.coalesce("head", "least").alias("component"))
     return rows.join(component, "class", "left").select(
         "id", "row", "n", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component")
