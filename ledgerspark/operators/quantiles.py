@@ -34,16 +34,19 @@ def _running(df: DataFrame, keys: list[str], order: str, count: str) -> DataFram
     return df.withColumn("_cum", cum).withColumn("_before", F.col("_cum") - F.col(count))
 
 
-def _prepared(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Non-NULL values as doubles with their integer bucket."""
+def _prepared(values: DataFrame, keys: list[str], value: str, copies: str | None = None) -> DataFrame:
+    """Non-NULL values as doubles with their integer bucket and how often they count."""
     return values.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("double").alias("_v"), F.floor(F.col(value)).cast("long").alias("_b")
+        *keys,
+        F.col(value).cast("double").alias("_v"),
+        F.floor(F.col(value)).cast("long").alias("_b"),
+        (F.col(copies) if copies else F.lit(1)).cast("long").alias("_w"),
     )
 
 
 def _histogram(prepared: DataFrame, keys: list[str]) -> DataFrame:
     """Value counts per (group, integer bucket), computed once and stored."""
-    return materialise(prepared.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n")))
+    return materialise(prepared.groupBy(*keys, "_b").agg(F.sum("_w").alias("_n")))
 
 
 def _order_statistics(
@@ -59,7 +62,7 @@ def _order_statistics(
     fine = (
         prepared.join(buckets, keys + ["_b"], "left_semi")
         .groupBy(*keys, "_b", "_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_w").alias("_n"))
     )
     fine = _running(fine, keys + ["_b"], "_v", "_n")
     return (
@@ -81,16 +84,19 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, wanted: Dat
     return _order_statistics(prepared, _histogram(prepared, keys), keys, value, wanted)
 
 
-def exact_median(values: DataFrame, keys: list[str], value: str, min_count: int = 1) -> DataFrame:
+def exact_median(values: DataFrame, keys: list[str], value: str, min_count: int = 1, copies: str | None = None) -> DataFrame:
     """Group keys, ``n`` (non-NULL values) and the exact ``median``.
 
+    With ``copies``, a column of whole numbers, each row stands for so many
+    equal values.
+
     For an even count the median is the mean of the two middle values.
     Groups with fewer than ``min_count`` values are left out.  The group
     sizes come from the stored bucket histogram, so the values are read twice
     in all: once for the histogram and once for the buckets holding the
     middle ranks.
     """
-    prepared = _prepared(values, keys, value)
+    prepared = _prepared(values, keys, value, copies)
     hist = _histogram(prepared, keys)
     counts = (
         hist.groupBy(*keys)

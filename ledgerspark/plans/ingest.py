@@ -116,8 +116,17 @@ def refresh_ledger(
 ) -> DataFrame:
     """The whole ingest job: exports to snapshots, snapshots to the ledger table."""
     publish_snapshots(exports, books, store)
-    typed = typed_ledger(read_published(spark, store, books))
-    return catalog.replace_table(typed, table)
+    return load_published(spark, books, store, table)
+
+
+def load_published(spark: SparkSession, books: DataFrame, store: str, table: str | None = None) -> DataFrame:
+    """Replace the ledger table with the snapshots already in ``store``, without exporting again.
+
+    Books without a snapshot have no rows; snapshots of keys that ``books``
+    lacks are ignored.  The files stay as they are.
+    """
+    table = table or f"{catalog.default_database(spark)}.{LEDGER_TABLE}"
+    return catalog.replace_table(typed_ledger(read_published(spark, store, books)), table)
 
 
 def ledger_full_refresh(spark: SparkSession, data_dir: str, store: str | None = None, table: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerspark.functions import calendar as K
 from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
-from ledgerspark.operators.joins import bounded_broadcast
+from ledgerspark.operators.joins import bounded_broadcast, materialise
 from ledgerspark.operators.quantiles import exact_median
 from ledgerspark.plans.sql_common import LABELLED, LISTED_LIST
 from ledgerspark.schema import BOOK_LEDGER_COLUMNS, LEDGER_COLUMNS
@@ -145,14 +145,16 @@ def unusual_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["book_id", "type"]
     rows = read_ledger(spark, data_dir).where(C.is_listed("type") & F.col("cost").isNotNull())
-    # The per-group statistics have one row per book and type; they are
-    # materialised once and broadcast to the rows when within bounds.
-    medians = bounded_broadcast(exact_median(rows, keys, "cost", min_count=OUTLIER_MIN_ROWS).select(*keys, "median"))
-    with_median = rows.join(medians, keys).withColumn("_dev", F.abs(F.col("cost") - F.col("median")))
-    mads = bounded_broadcast(exact_median(with_median, keys, "_dev").select(*keys, F.col("median").alias("mad")))
-    flagged = with_median.join(mads, keys).where(
-        (F.col("mad") > 0) & (F.col("_dev") > F.lit(OUTLIER_MAD_FACTOR) * F.col("mad"))
-    )
+    # Both medians come from the different costs and their counts, so the
+    # ledger is read once for them and once for the rows to flag.
+    costs = materialise(rows.groupBy(*keys, "cost").agg(F.count("*").alias("copies")))
+    medians = exact_median(costs, keys, "cost", OUTLIER_MIN_ROWS, "copies").select(*keys, "median")
+    medians = bounded_broadcast(medians)
+    deviation = F.abs(F.col("cost") - F.col("median"))
+    deviations = costs.join(medians, keys).withColumn("_dev", deviation)
+    mads = exact_median(deviations, keys, "_dev", copies="copies").select(*keys, F.col("median").alias("mad"))
+    usual = bounded_broadcast(medians.join(mads, keys).where("mad > 0"))
+    flagged = rows.join(usual, keys).where(deviation > F.lit(OUTLIER_MAD_FACTOR) * F.col("mad"))
     return flagged.select("book_id", "type", "year", "month", "day", "item", "cost", "median", "mad")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.quantiles import exact_median
+from ledgerspark.plans.reports import monthly_pnl_by_book
 from ledgerspark.sources.tables import read_table
 
 # Freshness thresholds of the loaded ledger tables, in seconds.
@@ -101,6 +102,23 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | No
     return freshness(books, runs, F.lit(as_of).cast("timestamp"))
 
 
+def monthly_pnl_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The monthly report of each book with how fresh its ledger is, as the view ``monthly_pnl_freshness``.
+
+    The view reads the ledger and the run log on every query.  ``as_of``
+    defaults to the newest finish time then in the run log.  Books that
+    aren't configured keep their report rows, without a status.
+    """
+    books = read_table(spark, data_dir, "ledger_books").select("book_id").distinct()
+    log = read_table(spark, data_dir, "load_runs")
+    clock = log.agg(F.max("finished_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    graded = freshness(books, log, clock).select("book_id", "max_loaded_at", "status")
+    report = monthly_pnl_by_book(spark, data_dir).join(graded, "book_id", "left")
+    view = report.select(*[c for c in report.columns if c != "status"], clock.alias("as_of"), "status")
+    view.createOrReplaceTempView("monthly_pnl_freshness")
+    return spark.table("monthly_pnl_freshness")
+
+
 SOURCE_FRESHNESS_SQL = """
 WITH clock AS (SELECT MAX(finished_at) AS as_of FROM load_runs),
 newest AS (

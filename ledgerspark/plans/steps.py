@@ -10,13 +10,13 @@ scans; these jobs expose each step for inspection and testing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
-from ledgerspark.operators.joins import bounded_broadcast
+from ledgerspark.operators.joins import bounded_broadcast, materialise
 from ledgerspark.operators.typing import infer_types
 from ledgerspark.plans import models
 from ledgerspark.plans.sql_common import EXPENSE_LIST, INCOME_LIST, LISTED_LIST
@@ -157,8 +157,7 @@ def _side_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return exp, inc
 
 
-def _joined_months(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    exp, inc = _side_totals(spark, data_dir)
+def _joined_months(exp: DataFrame, inc: DataFrame, how: str) -> DataFrame:
     e, i = exp.alias("e"), inc.alias("i")
     on = (F.col("e.year") == F.col("i.year")) & (F.col("e.month") == F.col("i.month"))
     keys = "e" if how == "left" else "i"
@@ -169,12 +168,12 @@ def _joined_months(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
 
 def join_left_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expense month with its income where there is some (NULL otherwise)."""
-    return _joined_months(spark, data_dir, "left")
+    return _joined_months(*_side_totals(spark, data_dir), "left")
 
 
 def join_right_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every income month with its expenses where there are some; keys from the income side."""
-    return _joined_months(spark, data_dir, "right")
+    return _joined_months(*_side_totals(spark, data_dir), "right")
 
 
 def _filled(joined: DataFrame) -> DataFrame:
@@ -185,31 +184,31 @@ def _filled(joined: DataFrame) -> DataFrame:
 
 
 def fill_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both month joins with a missing or NULL side as 0, duplicates merged."""
-    left = _filled(join_left_months(spark, data_dir))
-    right = _filled(join_right_months(spark, data_dir))
-    return left.unionByName(right).distinct()
+    """Both month joins with a missing or NULL side as 0, duplicates merged.
+
+    The monthly totals are computed once, in one pass over the ledger, and
+    serve both joins.
+    """
+    totals = materialise(round_amounts(spark, data_dir))
+    exp, inc = (
+        totals.where(F.col("binary_type") == label).select(*PERIOD, F.col("total").alias(name))
+        for label, name in ((C.EXPENSES, "expenses"), (C.INCOME, "income"))
+    )
+    return _filled(_joined_months(exp, inc, "left")).unionByName(_filled(_joined_months(exp, inc, "right"))).distinct()
+
+
+def _savings() -> Column:
+    return M.difference(F.col("income").cast(M.MONEY), F.col("expenses").cast(M.MONEY)).alias("savings")
 
 
 def net_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savings (income - expenses, rounded) for each filled month row."""
-    filled = fill_missing_totals(spark, data_dir)
-    return filled.select(
-        "year", "month", M.difference(F.col("income").cast(M.MONEY), F.col("expenses").cast(M.MONEY)).alias("savings")
-    )
+    return fill_missing_totals(spark, data_dir).select("year", "month", _savings())
 
 
 def union_distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The left and right month joins, filled and with savings, merged without repeats."""
-    def with_savings(df: DataFrame) -> DataFrame:
-        return df.select(
-            "year", "month", "expenses", "income",
-            M.difference(F.col("income").cast(M.MONEY), F.col("expenses").cast(M.MONEY)).alias("savings"),
-        )
-
-    left = with_savings(_filled(join_left_months(spark, data_dir)))
-    right = with_savings(_filled(join_right_months(spark, data_dir)))
-    return left.unionByName(right).distinct()
+    """The left and right month joins, filled and merged without repeats, with savings."""
+    return fill_missing_totals(spark, data_dir).select("year", "month", "expenses", "income", _savings())
 
 
 def round_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

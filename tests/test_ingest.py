@@ -129,3 +129,13 @@ def test_snapshot_load_keeps_newest_snapshot(spark, scratch):
     df = spark.createDataFrame(chunks, CSV_SNAPSHOT_SCHEMA)
     got = sorted((r.item, r.cost, r.year, r.month) for r in ingest.load_snapshots(df).collect())
     assert got == [("new a", 2.0, 2023, 1), ("new, b", 3.0, 2023, 1)]
+
+
+def test_published_snapshots_load_without_a_new_export(spark, scratch):
+    row = record(year="2023", month="1", type="BILLS", cost="5", item="first")
+    exports = exports_frame(spark, [(1, 10, "data", T0, [HEADER, row, row]), (2, 11, "data", T0, [HEADER, row])])
+    ingest.publish_snapshots(exports, books_frame(spark, [(10, "data"), (11, "data")]), f"{scratch}/s")
+    for _ in range(2):  # book 11 is no longer configured, book 12 has no snapshot
+        books = books_frame(spark, [(10, "data"), (12, "data")])
+        got = ingest.load_published(spark, books, f"{scratch}/s", "published_load.raw_data").collect()
+        assert [(r.book_id, r.item, r.cost) for r in got] == [(10, "first", 5.0)] * 2

@@ -39,3 +39,26 @@ def test_ordered_outputs(spark, data_root):
     report = [(r.year, r.month) for r in reports.monthly_pnl(spark, data_dir).collect()]
     key = [(y is not None, y or 0, m is not None, m or 0) for y, m in report]
     assert key == sorted(key)
+
+
+def ledger_scans(spark, job, data_dir, monkeypatch):
+    """How often ``job`` runs a plan that reads the ledger, stored steps included."""
+    plans = []
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", seen)
+    plans.append(job(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString())
+    return sum(p.count("Relation [") for p in plans)
+
+
+def test_medians_and_month_joins_read_the_ledger_at_most_twice(spark, data_root, monkeypatch):
+    from ledgerspark.plans import quality, steps
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert ledger_scans(spark, quality.unusual_costs, data_dir, monkeypatch) == 2
+    monkeypatch.undo()
+    assert ledger_scans(spark, steps.union_distinct_months, data_dir, monkeypatch) == 1

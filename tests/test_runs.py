@@ -77,3 +77,15 @@ def test_grade_freshness_boundaries_and_empty_input(spark):
     empty = spark.createDataFrame([], "loaded_at timestamp")
     assert R.grade_freshness(nulls, "loaded_at", AS_OF).first().status == "error"
     assert R.grade_freshness(empty, "loaded_at", AS_OF).first().status == "error"
+
+
+def test_report_carries_each_books_freshness(spark, data_root):
+    from ledgerspark.plans.reports import monthly_pnl_by_book
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        got = R.monthly_pnl_freshness(spark, data_dir).collect()
+        key = lambda rows: sorted(map(tuple, rows), key=str)
+        assert key(r[:6] for r in got) == key(monthly_pnl_by_book(spark, data_dir).collect())
+        want = {r.book_id: (r.max_loaded_at, r.as_of, r.status) for r in R.source_freshness(spark, data_dir).collect()}
+        assert got and all(r[6:] == want.get(r.book_id, (None, r.as_of, None)) for r in got)
