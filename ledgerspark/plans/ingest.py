@@ -258,6 +258,32 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each ledger row was in its key's snapshots, and in how many copies.
+
+    A row that goes and returns, or changes its number of copies, has several
+    periods; ``valid_to`` is NULL while the newest snapshot still holds it.
+    """
+    snapshots = read_table(spark, data_dir, "csv_snapshots")
+    in_time = Window.partitionBy("object_key").orderBy("written_at")
+    versions = snapshots.select("object_key", "written_at").distinct().select(
+        "object_key",
+        "written_at",
+        F.row_number().over(in_time).alias("_version"),
+        F.lead("written_at").over(in_time).alias("_until"),
+    )
+    keys = ["object_key", "written_at"]
+    rows = typed_ledger(snapshot_records(snapshots, keep=keys, spread_to=spread_target(snapshots)), keep=keys)
+    held = rows.groupBy(*keys, *LEDGER_COLUMNS).agg(F.count("*").alias("copies")).join(versions, keys)
+    # Successive versions with as many copies keep the same distance to their rank.
+    same = ["object_key", *LEDGER_COLUMNS, "copies"]
+    run = F.col("_version") - F.row_number().over(Window.partitionBy(*same).orderBy("_version"))
+    periods = held.withColumn("_run", run).groupBy(*same, "_run").agg(
+        F.min("written_at").alias("valid_from"), F.max(F.struct("_version", "_until")).alias("_last")
+    )
+    return periods.select("object_key", "valid_from", F.col("_last._until").alias("valid_to"), "copies", *LEDGER_COLUMNS)
+
+
 def stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book, record counts of the current export, current snapshot and ledger."""
     exports, books = _exports_and_books(spark, data_dir)

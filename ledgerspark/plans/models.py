@@ -16,6 +16,7 @@ from ledgerspark.functions import categories as C
 from ledgerspark.functions import money as M
 from ledgerspark.operators import pnl as P
 from ledgerspark.operators.joins import bounded_broadcast
+from ledgerspark.plans import ingest
 from ledgerspark.plans.sql_common import EXPENSE_LIST, INCOME_LIST
 from ledgerspark.sources import catalog
 from ledgerspark.sources.tables import read_ledger, table_path
@@ -89,6 +90,14 @@ def build_models(spark: SparkSession, data_dir: str, database: str | None = None
     return build(spark, database, ledger)
 
 
+def sheets_to_report(spark: SparkSession, data_dir: str, store: str | None = None, database: str | None = None) -> DataFrame:
+    """The whole run: worksheets to snapshots, ledger, type dimension and report, read through its view."""
+    database = database or catalog.default_database(spark)
+    ledger = f"{database}.{ingest.LEDGER_TABLE}"
+    ingest.ledger_full_refresh(spark, data_dir, store, ledger)
+    return build(spark, database, ledger)
+
+
 def stale_dimension_report(spark: SparkSession, data_dir: str, built_through: tuple[int, int] | None = None) -> DataFrame:
     """Months reported through a dimension built earlier, beside a fresh build.
 

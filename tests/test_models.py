@@ -40,3 +40,14 @@ def test_stale_dimension_report(spark, scratch):
     assert (jan.expenses, jan.income, jan.dropped_rows, jan.dropped_types) == (5.0, 50.0, 0, "")
     assert (feb.expenses, feb.income, feb.savings) == (7.0, 0.0, -7.0)
     assert (feb.fresh_expenses, feb.fresh_income, feb.dropped_rows, feb.dropped_types) == (10.0, 4.0, 2, "BONUS,TAX")
+
+
+def test_whole_run_reports_the_refreshed_ledger(spark, data_root, scratch):
+    from ledgerspark.plans import ingest, reports
+
+    data_dir = f"{data_root}/sf0.001"
+    for _ in range(2):
+        got = models.sheets_to_report(spark, data_dir, f"{scratch}/s", "whole_run").collect()
+        assert {t.name for t in spark.catalog.listTables("whole_run") if not t.isTemporary} == {"raw_data", "binary_type", "monthly_pnl"}
+    ingest.ledger_full_refresh(spark, data_dir, f"{scratch}/t", "whole_run_ledger.raw_data").write.parquet(f"{scratch}/raw_data.parquet")
+    assert got and sorted(map(str, got)) == sorted(map(str, reports.monthly_pnl(spark, scratch).collect()))
