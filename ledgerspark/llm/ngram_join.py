@@ -46,6 +46,8 @@ from ledgerspark.operators.joins import bounded_broadcast
 COMMON_ONE_IN = 50
 # N-grams that one task compares at a time; more texts make more tasks, not larger ones.
 RANGE_NGRAMS = 4_000_000
+# Text that a worker turns into n-grams at a time.
+SLICE_BYTES = 8 << 20
 # Members of one prefix tree; larger blocks are dealt over several.
 TREE_MEMBERS = 1000
 
@@ -117,18 +119,20 @@ class PrefixTree:
         return found
 
 
+def _batch_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of whole texts, so that the n-grams held at a time stay few."""
+    for batch in batches:
+        at = 0
+        for part in text_slices(batch.column("text"), SLICE_BYTES):
+            yield batch.slice(at, len(part))
+            at += len(part)
+
+
 def _describe_texts(width: int) -> callable:
     """Per text its set's size and fingerprint; per batch the n-grams that many of its texts hold."""
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in text_slices(batch.column("text"), 8 << 20):
-                yield batch.slice(at, len(part))
-                at += len(part)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _batch_slices(batches):
             sizes, prints, sets = [], [], {}
             for words in texts_words(batch.column("text")):
                 grams = np.unique(shingle_hashes(words, width))
@@ -161,7 +165,7 @@ def _deal_ngrams(width: int, ranges: int, common: np.ndarray) -> callable:
     """Rows of (range, classes, n-grams): every n-gram of every class goes to the range of its hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _batch_slices(batches):
             sets = {}
             for words in texts_words(batch.column("text")):
                 grams = np.unique(shingle_hashes(words, width))

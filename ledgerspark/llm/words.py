@@ -59,7 +59,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 4 * SEGMENT_BYTES) -> Iterator[pa.Array]:
+def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 2 * SEGMENT_BYTES) -> Iterator[pa.Array]:
     """The column in slices of whole texts, so that arrays with an entry per byte stay small."""
     _, offsets = text_bytes(column)
     at = 0
