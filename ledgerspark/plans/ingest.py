@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import cells as X
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.spread import spread_target
 from ledgerspark.operators.typing import typed_ledger
 from ledgerspark.schema import BOOK_LEDGER_COLUMNS, LEDGER_COLUMNS
-from ledgerspark.session import shared_path
+from ledgerspark.session import shared_path, work_dir
 from ledgerspark.sources import catalog
 from ledgerspark.sources import csv_text as CT
 from ledgerspark.sources import sheets as S
@@ -156,6 +157,59 @@ def snapshot_to_table(spark: SparkSession, data_dir: str, table: str | None = No
     return catalog.replace_table(typed, table)
 
 
+def publish_changed(exports: DataFrame, books: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """New snapshot chunks for the books whose current export is newer than their snapshot.
+
+    They are dated by the export, so that a second run finds nothing to do.
+    An export without a usable grid gives a snapshot without lines.
+    """
+    keys = ["book_id", "object_key", "written_at", "export_id"]
+    grids = S.current_exports(S.configured_grids(exports, books)).withColumnRenamed("exported_at", "written_at")
+    held = bounded_broadcast(snapshots.groupBy("object_key").agg(F.max("written_at").alias("_held")))
+    changed = (
+        grids.join(books.select("book_id", F.col("snapshot_key").alias("object_key")), "book_id")
+        .join(held, "object_key", "left")
+        .where(F.col("_held").isNull() | (F.col("_held") < F.col("written_at")))
+    )
+    records = normalized(S.grid_records(changed, keep=keys, on_bad_header="skip"))
+    line = F.to_csv(F.struct(*LEDGER_COLUMNS), {**SF.WRITE_OPTIONS, "quoteAll": "true"})
+    lines = records.groupBy(*keys).agg(F.array_join(F.collect_list(line), "\n").alias("_lines"))
+    chunk = F.row_number().over(Window.partitionBy("book_id").orderBy("export_id")) - 1
+    chunks = changed.select(*keys).distinct().withColumn("chunk", chunk.cast("long"))
+    return chunks.join(lines, keys, "left").select(
+        F.xxhash64("object_key", "written_at", "chunk").alias("snapshot_id"),
+        "book_id",
+        "object_key",
+        "written_at",
+        "chunk",
+        F.concat_ws("\n", F.lit(",".join(LEDGER_COLUMNS)), "_lines").alias("body"),
+    )
+
+
+def refresh_changed_books(
+    exports: DataFrame, books: DataFrame, snapshots: DataFrame, published: str, table: str
+) -> DataFrame:
+    """Export the changed books alone, then replace the ledger table with every book's snapshot.
+
+    The new chunks go to the new folder ``published``; with ``snapshots``,
+    which stay as they are, they make up the snapshots from then on.
+    """
+    publish_changed(exports, books, snapshots).write.parquet(published)
+    fresh = snapshots.sparkSession.read.schema(snapshots.schema).parquet(published)
+    current = CT.current_snapshots(snapshots.unionByName(fresh)).drop("book_id")
+    keyed = current.join(books.select("book_id", F.col("snapshot_key").alias("object_key")), "object_key")
+    typed = typed_ledger(snapshot_records(keyed, spread_to=spread_target(snapshots)))
+    return catalog.replace_table(typed, table)
+
+
+def changed_books_refresh(spark: SparkSession, data_dir: str, published: str | None = None, table: str | None = None) -> DataFrame:
+    """Refresh the ledger, exporting only the books whose worksheet is newer than their snapshot."""
+    exports, books = _exports_and_books(spark, data_dir)
+    published = published or work_dir(spark, "changed-snapshots")
+    table = table or f"{catalog.default_database(spark)}.{LEDGER_TABLE}"
+    return refresh_changed_books(exports, books, read_table(spark, data_dir, "csv_snapshots"), published, table)
+
+
 def csv_snapshot_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the ledger as one CSV snapshot and read it back typed."""
     path = path or shared_path(spark, "raw_data.csv")

@@ -139,3 +139,30 @@ def test_published_snapshots_load_without_a_new_export(spark, scratch):
         books = books_frame(spark, [(10, "data"), (12, "data")])
         got = ingest.load_published(spark, books, f"{scratch}/s", "published_load.raw_data").collect()
         assert [(r.book_id, r.item, r.cost) for r in got] == [(10, "first", 5.0)] * 2
+
+
+def test_only_changed_books_are_exported(spark, scratch):
+    """Books and texts made up for the test: 10 changed, 11 equally old, 12 never published, 13 left without a usable grid."""
+    from ledgerspark.schema import CSV_SNAPSHOT_SCHEMA
+
+    day = dt.timedelta(days=1)
+    new = [record(year="2023", month="09", cost="1,200.50", item=text) for text in TRICKY]
+    bad = [HEADER[:-1] + ["year"], record(item="bad")]
+    exports = exports_frame(spark, [
+        (1, 10, "data", T0 + day, [HEADER, *new]), (2, 10, "data", T0 + day, [HEADER, new[0]]), (3, 10, "data", T0, [HEADER, new[1]]),
+        (4, 11, "data", T0, [HEADER, new[0]]), (5, 12, "data", T0, [HEADER, new[0]]), (6, 13, "data", T0 + day, bad),
+    ])
+    books = books_frame(spark, [(b, "data") for b in (10, 11, 12, 13, 14)])
+    old = f"{','.join(HEADER)}\n2022,1.0,,old,BILLS,5,,,\n"
+    chunks = [(b, b, f"books/{b}/ledger.csv", T0, 0, old) for b in (10, 11, 13)] + [(99, 10, "elsewhere", T0 + day, 0, old)]
+    snapshots = spark.createDataFrame(chunks, CSV_SNAPSHOT_SCHEMA)
+
+    key = lambda df: sorted(map(tuple, df.select("book_id", *HEADER).collect()), key=str)
+    got = key(ingest.refresh_changed_books(exports, books, snapshots, f"{scratch}/new", "changed_books.raw_data"))
+    whole = ingest.refresh_ledger(spark, exports, books, f"{scratch}/whole", "changed_books.whole")
+    assert [r for r in got if r[0] != 11] == key(whole.where("book_id <> 11"))
+    assert [(r[1], r[2], r[4], r[6]) for r in got if r[0] == 11] == [(2022, 1, "old", 5.0)]
+
+    left = snapshots.unionByName(spark.read.parquet(f"{scratch}/new"))
+    assert ingest.publish_changed(exports, books, left).count() == 0
+    assert key(ingest.refresh_changed_books(exports, books, left, f"{scratch}/again", "changed_books.raw_data")) == got
