@@ -21,6 +21,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,8 +39,7 @@ TEMPLATE_PAGES = 4
 BROADCAST_BYTES = 16_000_000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACE = re.compile(r"\s+")
 
 _UNREAD = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "object", "select"}
@@ -50,45 +50,68 @@ _BLOCKS = set(
 )
 _LANDMARKS = {"article", "main"}
 _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu"}
-# Words in a class, id or role that name a part beside the article.
-_ASIDE_WORDS = set(
+# Text that only a form around the whole page holds has so many words at least; labels and buttons have fewer.
+_PROSE_WORDS = 10
+# Classes, ids and roles of parts beside the article.  Only whole names count: ``with-sidebar`` is no sidebar.
+_BEFORE = "site page post article main global blog entry top bottom"
+_BESIDE = (
     "ad ads advert adverts advertisement advertisements sponsor sponsored banner promo nav navbar navigation menu breadcrumb breadcrumbs "
     "footer contentinfo sidebar complementary widget widgets related recommended share sharing social comment comments commentlist "
     "discussion disqus respond replies cookie cookies consent gdpr notice notices alert newsletter subscribe subscription signup login "
-    "popup modal paywall search masthead topbar toolbar skip".split()
+    "popup modal paywall search masthead topbar toolbar skip"
 )
+_AFTER = "list box bar area block section links link buttons button form wrapper wrap container inner text items posts articles"
+
+
+def _part_name(words: str) -> re.Pattern:
+    before, named, after = ("|".join(w.split()) for w in (_BEFORE, words, _AFTER))
+    return re.compile(rf"(?:(?:{before})[-_]+)*(?:{named})(?:[-_]+(?:{named}|{after}))*[-_]*\d*")
+
+
+_BESIDE_NAME, _HEADER_NAME = _part_name(_BESIDE), _part_name("header")
 
 
 class Token(NamedTuple):
-    """A tag (``name`` set; ``label`` tells tags of different roles apart) or a text."""
+    """A tag (``name`` set; ``label`` tells tags of different roles apart, ``part`` is "beside" or "header" if so named) or a text."""
 
     name: str
     closing: bool
     label: str
-    words: frozenset
+    part: str
     text: str
 
 
+def _tag(name: str, closing: bool, attributes: str) -> Token:
+    values = {} if closing else {k.lower(): a or b or c for k, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
+    names = " ".join(values.get(k, "") for k in ("class", "id", "role")).lower().split()
+    # A class such as ``md:block`` shows on some screens what ``hidden`` hides on others.
+    hidden = "hidden" in values or "hidden" in names and not any(":" in n for n in names)
+    beside = hidden or any(map(_BESIDE_NAME.fullmatch, names))
+    part = "beside" if beside else "header" if any(map(_HEADER_NAME.fullmatch, names)) else ""
+    return Token(name, closing, f"{'/' * closing}{name} {values.get('class', '')}".rstrip(), part, "")
+
+
+# The tags of a host's pages are mostly the same few; long ones aren't kept.
+_known_tag = lru_cache(maxsize=4096)(_tag)
+
+
 def page_tokens(page: str) -> list[Token]:
     """Tags and texts in order, without comments and the contents of scripts and the like."""
     tokens, at = [], 0
     while match := _TOKEN.search(page, at):
         if match.start() > at:
-            tokens.append(Token("", False, "", frozenset(), page[at : match.start()]))
+            tokens.append(Token("", False, "", "", page[at : match.start()]))
         at = match.end()
         if not match[2]:
             continue
         name, closing = match[2].lower(), bool(match[1])
-        values = [(k.lower(), a or b or c or k) for k, a, b, c in _ATTRIBUTE.findall(match[3])] if match[3] and not closing else []
-        words = frozenset(w for _, v in values for w in _WORDS.findall(v.lower()))
-        label = f"{'/' * closing}{name} {' '.join(sorted(v for k, v in values if k == 'class'))}".rstrip()
         if name in _UNREAD and not closing and not match[3].endswith("/"):
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        tokens.append(Token(name, closing, label, words, ""))
+        tokens.append((_known_tag if len(match[3]) < 200 else _tag)(name, closing, match[3]))
     if at < len(page):
-        tokens.append(Token("", False, "", frozenset(), page[at:]))
+        tokens.append(Token("", False, "", "", page[at:]))
     return tokens
 
 
@@ -129,17 +152,17 @@ def _regions(tokens: list[Token], template: dict[int, tuple[int, int]]) -> list[
     return ends
 
 
-def _slots(tokens: list[Token], template: dict[int, tuple[int, int]]) -> list[int]:
-    """For each token 0: beside the article; 1: maybe part of it; 2: in an article region."""
-    ends, role, landmark = _regions(tokens, template), [1] * len(tokens), 0
-    aside = 0
+def _roles(tokens: list[Token], ends: list[int], own: int, prose: int) -> list[int]:
+    """Roles as in ``_slots``; no region around the token ``own`` is left out, and no form around ``prose``."""
+    role, landmark, aside = [1] * len(tokens), 0, 0
     for i, token in enumerate(tokens):
         if token.name and not token.closing and ends[i]:
-            inside = i < landmark
-            if token.name in _ASIDE_TAGS or token.words & _ASIDE_WORDS or "hidden" in token.words:
-                if token.name not in ("html", "body"):
-                    aside = max(aside, ends[i])
-            elif not inside and (token.name == "header" or "header" in token.words) and token.name not in ("html", "body", *_LANDMARKS):
+            beside = token.name in _ASIDE_TAGS or token.part == "beside"
+            if i >= landmark and token.name not in _LANDMARKS:
+                beside |= token.name == "header" or token.part == "header"
+            if token.name == "form" and not token.part and i < prose < ends[i]:
+                beside = False
+            if beside and token.name not in ("html", "body") and not i <= own < ends[i]:
                 aside = max(aside, ends[i])
             if token.name in _LANDMARKS and i >= aside:
                 landmark = max(landmark, ends[i])
@@ -147,6 +170,26 @@ def _slots(tokens: list[Token], template: dict[int, tuple[int, int]]) -> list[in
     return role
 
 
+def _slots(tokens: list[Token], template: dict[int, tuple[int, int]]) -> list[int]:
+    """For each token 0: beside the article; 1: maybe part of it; 2: in an article region.
+
+    What holds the page's article is part of the page, however it is named:
+    its ``main``, or the longest ``article`` where all are in parts to leave out.
+    """
+    ends = _regions(tokens, template)
+    landmarks = [i for i, t in enumerate(tokens) if t.name in _LANDMARKS and not t.closing and ends[i]]
+    own = next((i for i in landmarks if tokens[i].name == "main"), -1)
+    prose = -1
+    if not landmarks and any(t.name == "form" for t in tokens):
+        longest = max(range(len(tokens)), key=lambda i: len(tokens[i].text))
+        prose = longest if len(tokens[longest].text.split()) >= _PROSE_WORDS else -1
+    role = _roles(tokens, ends, own, prose)
+    if landmarks and own < 0 and 2 not in role:
+        sizes = [0, *accumulate(len(t.text) for t in tokens)]
+        role = _roles(tokens, ends, max(landmarks, key=lambda i: sizes[ends[i]] - sizes[i]), prose)
+    return role
+
+
 def article_text(page: str | None, template: dict[int, tuple[int, int]], repeated: frozenset) -> str:
     """The article's blocks in page order, two line breaks between them; white space in a block is one space."""
     tokens = page_tokens(page or "")
