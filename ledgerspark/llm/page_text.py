@@ -24,6 +24,7 @@ from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -190,11 +191,16 @@ def _slots(tokens: list[Token], template: dict[int, tuple[int, int]]) -> list[in
     return role
 
 
+def _wanted(role: list[int], tokens: list[Token]) -> int:
+    """The role of the article's text: in article regions if they have any."""
+    return 2 if any(r == 2 and t.text.strip() for r, t in zip(role, tokens, strict=True)) else 1
+
+
 def article_text(page: str | None, template: dict[int, tuple[int, int]], repeated: frozenset) -> str:
     """The article's blocks in page order, two line breaks between them; white space in a block is one space."""
     tokens = page_tokens(page or "")
     role = _slots(tokens, template)
-    wanted = 2 if any(r == 2 and t.text.strip() for r, t in zip(role, tokens, strict=True)) else 1
+    wanted = _wanted(role, tokens)
     blocks, parts = [], []
     for r, token in zip(role, tokens, strict=True):
         if token.name in _BLOCKS:
@@ -207,27 +213,41 @@ def article_text(page: str | None, template: dict[int, tuple[int, int]], repeate
     return "\n\n".join(b for b in map(_plain, [*blocks, "".join(parts)]) if b)
 
 
+_PROFILE = np.dtype([("token", "<i8"), ("is_text", "?"), ("count", "<i4"), ("place", "<f4")])
 _COUNTS = "host string, token long, is_text boolean, pages long, vector long, place double"
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and tag a hash of how often each page has it; per host and text outside articles, how many pages have it."""
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page a hash of its article's text, and how often it has each tag and each text outside articles."""
     for batch in batches:
-        found: dict[tuple, list] = {}
-        for host, row, page in zip(*(batch.column(c).to_pylist() for c in ("host", "row", "html")), strict=True):
+        contents, profiles = [], []
+        for page in batch.column("html").to_pylist():
             tokens = page_tokens(page or "")
+            roles = _slots(tokens, {})
             counts, first = Counter(), {}
-            for i, (role, token) in enumerate(zip(_slots(tokens, {}), tokens, strict=True)):
+            for i, (role, token) in enumerate(zip(roles, tokens, strict=True)):
                 if token.name or role == 1 and token.text.strip():
                     key = (_key(token.label or _plain(token.text)), not token.name)
                     counts[key] += 1
                     first.setdefault(key, i / len(tokens))
-            counts[0, False] = 1  # stands for the page itself
-            for key, n in counts.items():
-                entry = found.setdefault((host, *key), [0, 0, 0.0])
+            wanted = _wanted(roles, tokens)
+            contents.append(_key(_plain(" ".join(t.text for r, t in zip(roles, tokens, strict=True) if r == wanted))))
+            profiles.append(np.array([(*key, n, first[key]) for key, n in counts.items()], _PROFILE).tobytes())
+        columns = [batch.column("host"), pa.array(contents, pa.int64()), pa.array(profiles, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "content", "profile"])
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host and tag a hash of how often each page has it; per host and text outside articles, how many pages have it."""
+    for batch in batches:
+        found: dict[tuple, list] = {}
+        for host, content, profile in zip(*(batch.column(c).to_pylist() for c in ("host", "content", "profile")), strict=True):
+            # The first entry stands for the page itself.
+            for token, is_text, n, place in [(0, False, 1, 0.0), *np.frombuffer(profile, _PROFILE).tolist()]:
+                entry = found.setdefault((host, token, is_text), [0, 0, 0.0])
                 entry[0] += 1
-                entry[1] ^= _key(f"{row} {n}")
-                entry[2] += first.get(key, 0.0)
+                entry[1] ^= _key(f"{content} {n}")
+                entry[2] += place
         columns = list(zip(*((*k, *v) for k, v in found.items()), strict=True)) or [[]] * 6
         kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64())
         yield pa.RecordBatch.from_arrays(
@@ -238,10 +258,13 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def host_templates(pages: DataFrame) -> DataFrame:
     """One row per host with repetition: ``template``, entries "token class order" of its tags and "token" of its repeated texts.
 
-    Equal occurrence vectors are found by equal hashes, which add up over the
-    pages in any order, so a host's pages are never brought together.
+    Pages of a host with the same article, such as one page under several
+    urls, count once: what only they share is no template.  Equal occurrence
+    vectors are found by equal hashes, which add up over the pages in any
+    order, so a host's pages are never brought together.
     """
-    totals = pages.mapInArrow(_occurrences, _COUNTS).groupBy("host", "token", "is_text").agg(
+    different = pages.mapInArrow(_profiles, "host string, content long, profile binary").groupBy("host", "content").agg(F.min("profile").alias("profile"))
+    totals = different.mapInArrow(_occurrences, _COUNTS).groupBy("host", "token", "is_text").agg(
         F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("place").alias("place")
     )
     totals = stored(totals.where(f"pages >= {TEMPLATE_PAGES}"), "page-tokens")
@@ -267,11 +290,11 @@ def extract_articles(pages: DataFrame, id_column: str = "page_id", url_column: s
 
     Null and empty pages, and those without an article's text, give an empty
     text.  Pages with a null or unreadable url form one host.  Repeated rows
-    are pages like any other.  Other columns don't matter.
+    give repeated rows.  Other columns don't matter.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[^/]*//([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host.alias("host"))
-    templates = stored(host_templates(rows.select("host", F.xxhash64("id", "url").alias("row"), "html")), "page-templates")
+    templates = stored(host_templates(rows.select("host", "html")), "page-templates")
     small = (templates.agg(F.sum(F.length("template") + F.length("host"))).first()[0] or 0) <= BROADCAST_BYTES
 
     def extract(texts: pa.Array, held: pa.Array) -> pa.Array:
