@@ -8,10 +8,13 @@ their tags are the slots that each page fills in.  As an opening tag and its
 closing tag are in one class, the class also tells where a region of the page
 ends, even around markup that was left open.
 
-Text in slots of menus, page headers and footers, sidebars, notices, adverts,
-forms and reader comments is left out.  Of the rest, the article is what lies
-in ``article`` or ``main`` regions; a page with neither gives all of it but
-for text that the host repeats on most pages.
+A slot that holds the same text wherever its tag occurs belongs to the
+template and is left out, also within an article: its text and its tag are in
+one class.  Slots whose text differs between pages are page content.  Which of
+that is the article, names tell: menus, page headers and footers, sidebars,
+notices, adverts, forms and reader comments are left out.  Of the rest, the
+article is what lies in ``article`` or ``main`` regions; a page with neither
+gives all of it but for text that the host repeats on most pages.
 """
 
 from __future__ import annotations
@@ -50,6 +53,8 @@ _BLOCKS = set(
     "header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _LANDMARKS = {"article", "main"}
+# Blocks that are template where their text never differs.  Headings name the article, even if several have the same.
+_FILLED = _BLOCKS - _LANDMARKS - {"header", "h1", "h2", "h3", "h4", "h5", "h6"}
 _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu"}
 # Text that only a form around the whole page holds has so many words at least; labels and buttons have fewer.
 _PROSE_WORDS = 10
@@ -191,6 +196,14 @@ def _slots(tokens: list[Token], template: dict[int, tuple[int, int]]) -> list[in
     return role
 
 
+def _fillings(tokens: list[Token]) -> dict[int, int]:
+    """For the opening tag of each block with text, a hash of the tag and all text up to its closing tag."""
+    ends = _regions(tokens, {})
+    sums = [0, *accumulate(_key(text) if (text := _plain(t.text)) else 0 for t in tokens)]
+    held = ((i, t, sums[ends[i]] - sums[i]) for i, t in enumerate(tokens) if t.name in _FILLED and not t.closing and ends[i])
+    return {i: _key(f"{t.label} {text}") for i, t, text in held if text}
+
+
 def _wanted(role: list[int], tokens: list[Token]) -> int:
     """The role of the article's text: in article regions if they have any."""
     return 2 if any(r == 2 and t.text.strip() for r, t in zip(role, tokens, strict=True)) else 1
@@ -200,6 +213,11 @@ def article_text(page: str | None, template: dict[int, tuple[int, int]], repeate
     """The article's blocks in page order, two line breaks between them; white space in a block is one space."""
     tokens = page_tokens(page or "")
     role = _slots(tokens, template)
+    if repeated:
+        ends = _regions(tokens, {})
+        for i, filling in _fillings(tokens).items():
+            if filling in repeated:
+                role[i : ends[i]] = [0] * (ends[i] - i)
     wanted = _wanted(role, tokens)
     blocks, parts = [], []
     for r, token in zip(role, tokens, strict=True):
@@ -213,12 +231,14 @@ def article_text(page: str | None, template: dict[int, tuple[int, int]], repeate
     return "\n\n".join(b for b in map(_plain, [*blocks, "".join(parts)]) if b)
 
 
-_PROFILE = np.dtype([("token", "<i8"), ("is_text", "?"), ("count", "<i4"), ("place", "<f4")])
-_COUNTS = "host string, token long, is_text boolean, pages long, vector long, place double"
+# What a counted token is, in ``of``: a tag, a text, or else the text that always fills the tag with that hash.
+_TAG, _TEXT = 0, 1
+_PROFILE = np.dtype([("token", "<i8"), ("of", "<i8"), ("count", "<i4"), ("place", "<f4")])
+_COUNTS = "host string, token long, of long, pages long, vector long, place double"
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page a hash of its article's text, and how often it has each tag and each text outside articles."""
+    """Per page a hash of its article's text, and how often it has each tag, text outside articles, and tag with one text only."""
     for batch in batches:
         contents, profiles = [], []
         for page in batch.column("html").to_pylist():
@@ -227,36 +247,38 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, first = Counter(), {}
             for i, (role, token) in enumerate(zip(roles, tokens, strict=True)):
                 if token.name or role == 1 and token.text.strip():
-                    key = (_key(token.label or _plain(token.text)), not token.name)
+                    key = (_key(token.label or _plain(token.text)), _TAG if token.name else _TEXT)
                     counts[key] += 1
                     first.setdefault(key, i / len(tokens))
+            fillings = Counter((filling, _key(tokens[i].label)) for i, filling in _fillings(tokens).items())
+            counts.update({key: n for key, n in fillings.items() if n == counts[key[1], _TAG]})
             wanted = _wanted(roles, tokens)
             contents.append(_key(_plain(" ".join(t.text for r, t in zip(roles, tokens, strict=True) if r == wanted))))
-            profiles.append(np.array([(*key, n, first[key]) for key, n in counts.items()], _PROFILE).tobytes())
+            profiles.append(np.array([(*key, n, first.get(key, 0)) for key, n in counts.items()], _PROFILE).tobytes())
         columns = [batch.column("host"), pa.array(contents, pa.int64()), pa.array(profiles, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["host", "content", "profile"])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and tag a hash of how often each page has it; per host and text outside articles, how many pages have it."""
+    """Per host and token, how many pages have it, a hash of how often each page does, and the sum of its places."""
     for batch in batches:
         found: dict[tuple, list] = {}
         for host, content, profile in zip(*(batch.column(c).to_pylist() for c in ("host", "content", "profile")), strict=True):
             # The first entry stands for the page itself.
-            for token, is_text, n, place in [(0, False, 1, 0.0), *np.frombuffer(profile, _PROFILE).tolist()]:
-                entry = found.setdefault((host, token, is_text), [0, 0, 0.0])
+            for token, of, n, place in [(0, _TAG, 1, 0.0), *np.frombuffer(profile, _PROFILE).tolist()]:
+                entry = found.setdefault((host, token, of), [0, 0, 0.0])
                 entry[0] += 1
                 entry[1] ^= _key(f"{content} {n}")
                 entry[2] += place
         columns = list(zip(*((*k, *v) for k, v in found.items()), strict=True)) or [[]] * 6
-        kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64())
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["host", "token", "is_text", "pages", "vector", "place"]
+            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["host", "token", "of", "pages", "vector", "place"]
         )
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per host with repetition: ``template``, entries "token class order" of its tags and "token" of its repeated texts.
+    """One row per host with repetition: ``template``, entries "token class order" of its tags and "token" of its texts.
 
     Pages of a host with the same article, such as one page under several
     urls, count once: what only they share is no template.  Equal occurrence
@@ -264,14 +286,18 @@ def host_templates(pages: DataFrame) -> DataFrame:
     order, so a host's pages are never brought together.
     """
     different = pages.mapInArrow(_profiles, "host string, content long, profile binary").groupBy("host", "content").agg(F.min("profile").alias("profile"))
-    totals = different.mapInArrow(_occurrences, _COUNTS).groupBy("host", "token", "is_text").agg(
+    totals = different.mapInArrow(_occurrences, _COUNTS).groupBy("host", "token", "of").agg(
         F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("place").alias("place")
     )
     totals = stored(totals.where(f"pages >= {TEMPLATE_PAGES}"), "page-tokens")
-    hosts = totals.where("token = 0 and not is_text").select("host", F.col("pages").alias("of"))
-    shared = totals.where("token <> 0").join(hosts, "host").where(F.col("pages") >= F.col("of") * TEMPLATE_SHARE)
+    hosts = totals.where(f"token = 0 and of = {_TAG}").select("host", F.col("pages").alias("all_pages"))
+    shared = totals.where("token <> 0").join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE)
+    # A text is template where it is in one class with the tag that it fills.
+    tags = shared.where(f"of = {_TAG}").select("host", F.col("token").alias("of"), "vector")
+    filled = shared.where(f"of not in ({_TAG}, {_TEXT})").join(tags, ["host", "of", "vector"], "left_semi").select(shared.columns)
+    shared = shared.where(f"of in ({_TAG}, {_TEXT})").unionByName(filled)
     mean_place = (F.col("place") / F.col("pages")).cast("string")
-    entry = F.when(F.col("is_text"), F.col("token").cast("string")).otherwise(F.concat_ws(" ", "token", "vector", mean_place))
+    entry = F.when(F.col("of") == _TAG, F.concat_ws(" ", "token", "vector", mean_place)).otherwise(F.col("token").cast("string"))
     return shared.groupBy("host").agg(F.array_join(F.sort_array(F.collect_list(entry)), "\n").alias("template"))
 
 
