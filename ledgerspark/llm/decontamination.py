@@ -87,9 +87,10 @@ class BenchmarkBlock:
         self.ids, self.items, self.least = ids, items, least
         seeds = [shingle_hashes(x, least) if len(x) >= least else x[:0] for x in items]
         owner = np.repeat(np.arange(len(items)), [len(x) for x in seeds])
+        start = np.concatenate([*(np.arange(len(x)) for x in seeds), np.zeros(0, np.int64)])
         seeds = np.concatenate([*seeds, np.zeros(0, np.uint64)])
         order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owner = seeds[order], owner[order]
+        self.seeds, self.owner, self.start = seeds[order], owner[order], start[order]
 
     def leaks(self, text: np.ndarray, coverage: float) -> Iterator[tuple[int, int, int, float]]:
         """(item id, item words, tiles, coverage) of each item that ``text`` covers well enough."""
@@ -106,12 +107,13 @@ class BenchmarkBlock:
         entries = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low[hits], counts)
         owners = self.owner[entries]
         order = np.argsort(owners, kind="stable")
-        owners, places, seeds = owners[order], places[order], self.seeds[entries[order]]
+        owners, places, starts = owners[order], places[order], self.start[entries[order]]
         cuts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1], True])
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             item = self.items[owners[a]]
-            # Each different seed covers at most its own words.
-            if len(np.unique(seeds[a:b])) * self.least < coverage * len(item):
+            # Tiles lie within the item's seeds that the text has, wherever in the item these recur.
+            at = np.unique(starts[a:b])
+            if np.minimum(np.diff(at, append=len(item)), self.least).sum() < coverage * len(item):
                 continue
             tiles = string_tiles(item, _near_seeds(text, places[a:b], self.least), self.least)
             covered = sum(t[2] for t in tiles) / len(item)

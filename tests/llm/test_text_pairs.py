@@ -117,6 +117,13 @@ def test_leaks_are_found_whole_reordered_and_edited_but_not_by_chance(spark):
     assert benchmark_leaks(spark.createDataFrame(docs, schema), items.limit(0)).count() == 0
 
 
+def test_leaks_of_repetitive_items_are_found(spark):
+    refrain = " ".join(WORDS[:5] * 8)
+    items = spark.createDataFrame([(1, refrain), (2, f"{refrain} {' '.join(WORDS[50:70])}")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{' '.join(WORDS[100:130])} {refrain} end"), (2, " ".join(WORDS[:5] * 3))], "doc_id long, text string")
+    assert [tuple(r) for r in benchmark_leaks(docs, items).collect()] == [(1, 1, 40, 1, 1.0)]
+
+
 def test_tiles_take_the_longest_match_first():
     item = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64)
     text = np.array([4, 5, 6, 7, 0, 1, 2, 3, 4, 5, 0, 6, 7, 8], np.uint64)
