@@ -135,8 +135,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     kind = "array<struct<license: string, start: int, end: int>>"
     arrow = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     scan = F.arrow_udf(lambda texts: pa.array([[f._asdict() for f in find_licenses(t.as_py())] for t in texts], arrow), kind)
-    # Every known sentence has one of these words or stands beside one that has.
-    worded = docs.where(F.col(text_column).rlike("(?i)licen[sc]e|permission|redistribution|unencumbered"))
+    # Every sentence that states a licence by itself, or begins a rule, has one of these words.
+    worded = docs.where(F.col(text_column).rlike("(?i)licen[sc]e|permission|redistribution|unencumbered|cc0"))
     found = worded.select(F.col(id_column).alias("id"), scan(F.col(text_column)).alias("found"))
     return found.select("id", F.inline("found"))
 
