@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.tables import stored
+
 # Rows that a classifier is fitted on; with more labelled rows, about so many are drawn by a hash of their id.
 TRAINING_ROWS = 20_000
+# Rows that each label value keeps in a sample, if it has them; fewer when there are so many values that these would exceed it.
+VALUE_ROWS = 1000
+_HASHES = 10**12
 
 
 def is_held_out(key: F.Column) -> F.Column:
@@ -15,13 +20,21 @@ def is_held_out(key: F.Column) -> F.Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, max_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``docs`` joined with about ``max_rows`` rows of ``labels``, one for each id.
+    """``docs`` joined with rows of ``labels``, one for each id: about ``max_rows`` of them, and more only to keep rare values.
 
-    Only the drawn labels, whose number is bounded, are sent to all executors,
-    so the texts are never shuffled.  Ids with several labels take the largest.
+    Common values are drawn in proportion, rare ones up to ``VALUE_ROWS``
+    rows, and of each value one row at least.  So the sample has at most about
+    twice ``max_rows`` rows, or one for each value.  Only the drawn labels are
+    sent to all executors, so the texts are never shuffled.  Ids with several
+    labels take the largest; null labels are left out.
     """
     values = [c for c in labels.columns if c != id_column]
     single = labels.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(*[F.max(c).alias(c) for c in values])
-    share = max_rows / max(max_rows, labels.count())
-    drawn = single.where(F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    single = single.withColumn("_hash", F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(_HASHES)))
+    sizes = stored(single.groupBy(*values).agg(F.count("*").alias("_rows"), F.min("_hash").alias("_first")), "label-values")
+    total, kinds = sizes.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count("*")).first()
+    least = min(VALUE_ROWS, max_rows / max(kinds, 1))
+    share = F.greatest(F.lit(max_rows / max(max_rows, total)), F.lit(least) / F.col("_rows"))
+    cuts = sizes.select(*values, F.greatest(share * _HASHES, F.col("_first") + 1).alias("_cut"))
+    drawn = single.join(F.broadcast(cuts), values).where("_hash < _cut").select(*labels.columns)
     return docs.join(F.broadcast(drawn), id_column)
