@@ -299,9 +299,8 @@ def corpus_alignment(
     A few pairs occur in almost every text.  These are sent to all executors,
     so only links of rare pairs are shuffled by pair.
     """
-    aligned = stored(align_texts(docs, byte_bpe, piece_bpe, id_column, text_column), "aligned-texts")
-    aligned = aligned.withColumn("row", F.xxhash64(F.input_file_name(), F.monotonically_increasing_id()))
-    aligned = aligned.select("row", *[c for c in aligned.columns if c != "row"])
+    aligned = align_texts(docs, byte_bpe, piece_bpe, id_column, text_column)
+    aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
     links = links.withColumnRenamed("pairs", "pair")
     known = stored(pair_documents(links), "token-pair-counts")
