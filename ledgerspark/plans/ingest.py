@@ -123,11 +123,13 @@ def refresh_ledger(
 def load_published(spark: SparkSession, books: DataFrame, store: str, table: str | None = None) -> DataFrame:
     """Replace the ledger table with the snapshots already in ``store``, without exporting again.
 
-    Books without a snapshot have no rows; snapshots of keys that ``books``
-    lacks are ignored.  The files stay as they are.
+    Each book's rows can also be read under the dataset and table name
+    configured for it.  Books without a snapshot have no rows; snapshots of
+    keys that ``books`` lacks are ignored.  The files stay as they are.  A
+    store without a finished export is refused, and the old tables stay.
     """
     table = table or f"{catalog.default_database(spark)}.{LEDGER_TABLE}"
-    return catalog.replace_table(typed_ledger(read_published(spark, store, books)), table)
+    return catalog.replace_split_table(typed_ledger(read_published(spark, store, books)), table, books, by="book_id")
 
 
 def ledger_full_refresh(spark: SparkSession, data_dir: str, store: str | None = None, table: str | None = None) -> DataFrame:

@@ -96,6 +96,40 @@ def test_snapshot_files_round_trip_text(spark, scratch):
                     assert fh.readline().rstrip("\n") == ",".join(LEDGER_COLUMNS)
 
 
+def test_stopped_export_leaves_the_snapshots_before_it(spark, scratch):
+    store, columns = f"{scratch}/store", LEDGER_COLUMNS
+    key = lambda item: spark.createDataFrame([("books/10/a b+c%.csv", *[item] * 9), ("books/10", *[item] * 9)], ["snapshot_key", *columns])
+    items = lambda: [(r.snapshot_key, r.item) for r in SF.read_snapshots(spark, store, columns).orderBy("snapshot_key").collect()]
+    with pytest.raises(FileNotFoundError, match="no finished export"):
+        SF.read_snapshots(spark, store, columns)
+    SF.write_snapshots(key("first"), store, columns)
+    first = [("books/10", "first"), ("books/10/a b+c%.csv", "first")]
+    assert items() == first
+    # The next export ends at a value that can't be written; another leaves files, but never ended.
+    with pytest.raises(Exception, match="made-up fault"):
+        SF.write_snapshots(key("second").withColumn("item", F.raise_error(F.lit("made-up fault")).cast("string")), store, columns)
+    key("third").write.csv(f"{store}/00000009-unfinished")
+    assert items() == first
+    SF.write_snapshots(key("fourth"), store, columns)
+    assert items() == [(k, "fourth") for k, _ in first]
+    [export] = [f for f in sorted(os.listdir(store)) if os.path.exists(f"{store}/{f}/{SF.FINISHED}")][-1:]
+    assert any(f.endswith(".csv") for f in os.listdir(f"{store}/{export}/books/10/a b+c%.csv"))
+
+
+def test_each_book_is_read_under_its_configured_name(spark, scratch):
+    row = lambda item: record(year="2023", month="1", type="BILLS", cost="5", item=item)
+    exports = exports_frame(spark, [(1, 10, "data", T0, [HEADER, row("a"), row("a")]), (2, 11, "data", T0, [HEADER, row("b")])])
+    books = books_frame(spark, [(b, "data") for b in (10, 11, 12)])
+    names = F.concat(F.lit("configured_"), F.col("book_id").cast("string"))
+    books = books.withColumn("dataset", names).withColumn("table_name", F.lit("ledger_rows"))
+    for _ in range(2):
+        whole = ingest.refresh_ledger(spark, exports, books, f"{scratch}/s", "configured_names.raw_data")
+        assert sorted(r.item for r in whole.collect()) == ["a", "a", "b"]
+        for book, items in ((10, ["a", "a"]), (11, ["b"]), (12, [])):
+            rows = spark.table(f"configured_{book}.ledger_rows")
+            assert rows.columns == whole.columns and [r.item for r in rows.collect()] == items
+
+
 def test_refresh_twice_gives_the_same_table(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     first = ingest.ledger_full_refresh(spark, data_dir, store=f"{scratch}/s", table="refresh_twice.raw_data")

@@ -60,3 +60,10 @@ def test_csv_type_inference(spark, scratch):
                      "blank": "string", "mixed": "string"}
     values = {(r.ints, r.numbers) for r in typed.collect()}
     assert values == {(1, 1.0), (2, 2.5), (None, None)}
+
+
+def test_long_integers_keep_their_digits(spark):
+    text = spark.createDataFrame([("12345678901234567890", "7", "1"), ("5", None, "99999999999999999999.5")], "long string, short string, number string")
+    got = infer_types(text)
+    assert [f.dataType.simpleString() for f in got.schema] == ["string", "bigint", "double"]
+    assert {r["long"] for r in got.collect()} == {"12345678901234567890", "5"}
