@@ -467,3 +467,42 @@ SELECT b.book_id, IFNULL(t.rows, 0) AS rows, IFNULL(t.classified_rows, 0) AS cla
        CAST(ROUND(IFNULL(t.i, 0) - IFNULL(t.e, 0), 2) AS DOUBLE) AS savings
 FROM ledger_books b LEFT JOIN t ON b.book_id = t.book_id
 """
+
+
+# ---------------------------------------------------------------------------
+# Totals at every level
+
+ROLLUP_KEYS = ["book_id", "year", "month", "type"]
+ROLLUP_LEVELS = ["all", "book", "year", "month", "type"]
+
+
+def spending_levels(ledger: DataFrame) -> DataFrame:
+    """Expense rows and totals of the whole ledger, and per book, year, month and type, from one scan.
+
+    ``level`` tells a NULL year or month in the data from a level that has
+    none.  A row that counts for nothing gives the whole ledger its total even
+    where there are no expenses.
+    """
+    rows = ledger.where(C.is_expense("type")).select(*ROLLUP_KEYS, "cost", F.lit(1).alias("_rows"))
+    nothing = ledger.sparkSession.range(1).select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in [*ROLLUP_KEYS, "cost"]], F.lit(0).alias("_rows"))
+    sets = [ROLLUP_KEYS[:n] for n in range(len(ROLLUP_LEVELS))]
+    totals = rows.unionByName(nothing).groupingSets(sets, *ROLLUP_KEYS).agg(
+        F.grouping_id().alias("_absent"), F.sum("_rows").alias("rows"), M.rounded_sum("cost").alias("expenses")
+    )
+    # The absent keys are the last ones, and each sets a bit.
+    level = F.element_at(F.array(*map(F.lit, ROLLUP_LEVELS)), len(ROLLUP_LEVELS) - F.bit_count("_absent"))
+    return totals.where("rows > 0 OR _absent = 15").select(level.alias("level"), *ROLLUP_KEYS, "rows", "expenses")
+
+
+def spending_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending totals at every level, from the whole ledger down to a type in one month of a book."""
+    return spending_levels(read_ledger(spark, data_dir))
+
+
+SPENDING_ROLLUP_SQL = f"""
+SELECT CASE GROUPING_ID(book_id, year, month, type) WHEN 15 THEN 'all' WHEN 7 THEN 'book' WHEN 3 THEN 'year' WHEN 1 THEN 'month' ELSE 'type' END AS level,
+       book_id, year, month, type, COUNT(*) AS rows,
+       CAST(ROUND(IFNULL(SUM(CAST(cost AS DECIMAL(24,6))), 0), 2) AS DOUBLE) AS expenses
+FROM raw_data WHERE type IN ({EXPENSE_LIST})
+GROUP BY GROUPING SETS ((), (book_id), (book_id, year), (book_id, year, month), (book_id, year, month, type))
+"""

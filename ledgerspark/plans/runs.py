@@ -270,3 +270,41 @@ SELECT book_id, from_loaded_at, to_loaded_at, gap_seconds,
        CASE WHEN gap_seconds <= 57600 THEN 'warn' ELSE 'error' END AS level
 FROM g WHERE gap_seconds > 28800
 """
+
+
+def overdue_loads(loads: DataFrame, clock: DataFrame) -> DataFrame:
+    """Every load whose successor came, or is still to come, later than the thresholds allow.
+
+    ``clock`` has one row with the present time, ``now``.  A load that is more
+    than 16 hours the last one gives an ``error`` row beside its ``warn`` row.
+    """
+    closed = gaps_between(loads).select("book_id", F.col("from_loaded_at").alias("last_loaded_at"), F.col("to_loaded_at").alias("next_loaded_at"))
+    newest = loads.groupBy("book_id").agg(F.max("finished_at").alias("last_loaded_at"))
+    waits = closed.unionByName(newest.withColumn("next_loaded_at", F.lit(None).cast("timestamp"))).crossJoin(F.broadcast(clock))
+    waited = seconds_between(F.coalesce("next_loaded_at", "now"), F.col("last_loaded_at"))
+    return waits.withColumn("level", F.explode(overdue_levels(waited))).select(
+        "book_id", "last_loaded_at", "level", overdue_since(F.col("last_loaded_at"), F.col("level")).alias("overdue_since"), "next_loaded_at"
+    )
+
+
+def overdue_levels(waited: F.Column) -> F.Column:
+    """The alerts due after so many seconds without a load, mildest first."""
+    levels = F.array(F.lit("warn"), F.lit("error"))
+    return F.slice(levels, 1, (waited > WARN_AFTER_SECONDS).cast("int") + (waited > ERROR_AFTER_SECONDS).cast("int"))
+
+
+def overdue_since(loaded_at: F.Column, level: F.Column) -> F.Column:
+    """When the next load became overdue."""
+    seconds = F.when(level == "warn", WARN_AFTER_SECONDS).otherwise(ERROR_AFTER_SECONDS)
+    return F.timestamp_micros(F.unix_micros(loaded_at) + seconds.cast("long") * 1_000_000)
+
+
+OVERDUE_LOAD_ALERTS_SQL = """
+WITH c AS (SELECT GREATEST(MAX(started_at), MAX(finished_at)) AS now FROM load_runs),
+l AS (SELECT DISTINCT book_id, finished_at AS last_loaded_at FROM load_runs
+      WHERE flow = 'table_load' AND state = 'COMPLETED' AND finished_at IS NOT NULL),
+n AS (SELECT *, LEAD(last_loaded_at) OVER (PARTITION BY book_id ORDER BY last_loaded_at) AS next_loaded_at FROM l),
+v AS (SELECT * FROM (VALUES ('warn', 28800), ('error', 57600)) AS v(level, seconds))
+SELECT book_id, last_loaded_at, level, last_loaded_at + to_seconds(seconds) AS overdue_since, next_loaded_at
+FROM n, c, v WHERE epoch_us(IFNULL(next_loaded_at, now)) - epoch_us(last_loaded_at) > seconds * 1000000::BIGINT
+"""

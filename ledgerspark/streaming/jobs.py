@@ -157,3 +157,55 @@ def load_gap_alerts(spark: SparkSession, data_dir: str, root: str | None = None)
     query = start_load_gap_alerts(stream_table(spark, data_dir, "load_runs"), root, f"{root}/checkpoint")
     query.awaitTermination()
     return gap_alerts(spark, root).select("book_id", "from_loaded_at", "to_loaded_at", "gap_seconds", "level")
+
+
+# ---------------------------------------------------------------------------
+# Alerts while a load is overdue
+
+
+def start_overdue_alerts(runs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Add an alert under ``root/alerts`` as soon as any run record shows that a book's next load is overdue.
+
+    The time is that of the newest record of any book, so a book that falls
+    silent is noticed.  Each batch keeps one row per book: its newest load and
+    how many alerts were given about it.  The next batch starts from there,
+    also after a restart, so no alert is lost or given twice.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        loads = R.completed_loads(batch).select("book_id", "finished_at").distinct()
+        sinks.add_batch(loads, f"{root}/loads", batch_id)
+        clock = batch.agg(F.greatest(F.max("started_at"), F.max("finished_at")).alias("now"))
+        books = loads.withColumn("given", F.lit(0))
+        if batch_id:
+            clock = clock.unionByName(spark.read.parquet(f"{root}/clock/batch={batch_id - 1}")).agg(F.max("now").alias("now"))
+            books = books.unionByName(spark.read.parquet(f"{root}/books/batch={batch_id - 1}").select(*books.columns))
+        sinks.add_batch(clock, f"{root}/clock", batch_id)
+        newest = books.groupBy("book_id").agg(F.max(F.struct("finished_at", "given")).alias("load")).select("book_id", "load.*")
+        waited = R.seconds_between(F.col("now"), F.col("finished_at"))
+        due = newest.crossJoin(F.broadcast(spark.read.parquet(f"{root}/clock/batch={batch_id}"))).withColumn("due", R.overdue_levels(waited))
+        state = due.select(
+            "book_id", "finished_at", F.greatest("given", F.size("due")).alias("given"), F.slice("due", F.col("given") + 1, 2).alias("levels")
+        )
+        sinks.add_batch(state, f"{root}/books", batch_id)
+        alerts = spark.read.parquet(f"{root}/books/batch={batch_id}").withColumn("level", F.explode("levels"))
+        since = R.overdue_since(F.col("finished_at"), F.col("level")).alias("overdue_since")
+        sinks.add_batch(alerts.select("book_id", F.col("finished_at").alias("last_loaded_at"), "level", since), f"{root}/alerts", batch_id)
+        batch.unpersist()
+
+    return _start(runs, checkpoint, update, once=once)
+
+
+def overdue_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts that hold by the records under ``root``; one that a late record refuted is gone."""
+    clock = sinks.read_batches(spark, f"{root}/clock").agg(F.max("now").alias("now"))
+    return R.overdue_loads(sinks.read_batches(spark, f"{root}/loads").distinct(), clock)
+
+
+def overdue_load_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the run log to the end; return every alert about an overdue load that holds by then."""
+    root = root or work_dir(spark, "overdue_load_alerts")
+    start_overdue_alerts(stream_table(spark, data_dir, "load_runs"), root, f"{root}/checkpoint").awaitTermination()
+    return overdue_alerts(spark, root)

@@ -111,6 +111,36 @@ def test_late_load_record_corrects_earlier_alerts(spark, scratch):
     assert alerts() == []
 
 
+def test_overdue_load_is_reported_while_it_is_missing(spark, scratch):
+    from ledgerspark.schema import LOAD_RUN_SCHEMA
+
+    t0, h = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
+    src, root = f"{scratch}/src", f"{scratch}/state"
+
+    def add(*runs):
+        """Made-up run records: (book, finish time, state)."""
+        rows = [(hash(r) % 10**9, r[0], "table_load", r[2], t0, r[1], 1, "d.t") for r in runs]
+        spark.createDataFrame(rows, LOAD_RUN_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(LOAD_RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        jobs.start_overdue_alerts(stream, root, f"{scratch}/ckpt").awaitTermination()
+        given = sorted((r.book_id, r.last_loaded_at, r.level) for r in sinks.read_batches(spark, f"{root}/alerts").collect())
+        now = sorted((r.book_id, r.last_loaded_at, r.level, r.next_loaded_at) for r in jobs.overdue_alerts(spark, root).collect())
+        return given, now
+
+    assert add((1, t0, "COMPLETED"), (2, t0 + 8 * h, "COMPLETED")) == ([], [])
+    # Another book's failed run shows that the time has passed.
+    first = (1, t0, "warn")
+    assert add((2, t0 + 9 * h, "FAILED")) == ([first], [(*first, None)])
+    assert add((2, t0 + 9 * h, "FAILED"), (1, t0, "COMPLETED")) == ([first], [(*first, None)])
+    given, now = add((2, t0 + 17 * h, "COMPLETED"))
+    assert given == [(1, t0, "error"), first, (2, t0 + 8 * h, "warn")][:2]
+    assert now == [(1, t0, "error", None), (*first, None), (2, t0 + 8 * h, "warn", t0 + 17 * h)]
+    # A late record refutes both alerts about book 1, and its next load is overdue instead.
+    given, now = add((1, t0 + 7 * h, "COMPLETED"))
+    assert given[-1] == (1, t0 + 7 * h, "warn") and len(given) == 3
+    assert now == [(1, t0 + 7 * h, "warn", None), (2, t0 + 8 * h, "warn", t0 + 17 * h)]
+
+
 def test_snapshot_stream_keeps_newest_even_when_empty(spark, scratch):
     from ledgerspark.schema import CSV_SNAPSHOT_SCHEMA
 
