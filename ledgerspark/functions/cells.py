@@ -167,6 +167,18 @@ def parse_number(cell: Column | str, column_name: str) -> Column:
     )
 
 
+def whole_number_or_null(cell: Column | str) -> Column:
+    """Text to BIGINT as ``parse_whole_number`` does, but other text to NULL."""
+    exact = F.when(is_number_text(_col(cell)), _col(cell)).try_cast("decimal(38,6)")
+    return F.when((exact == F.floor(exact)) & (F.abs(exact) < F.lit(9.2e18)), exact.cast("long"))
+
+
+def number_or_null(cell: Column | str) -> Column:
+    """Text to DOUBLE as ``parse_number`` does, but other text and numbers beyond its range to NULL."""
+    number = F.when(is_number_text(_col(cell)), _col(cell)).try_cast("double")
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def inferred_type(values_all_boolean: Column, values_all_integer: Column, values_all_number: Column) -> Column:
     """Type name from three "every non-NULL value is ..." flags (NULL = no values)."""
     return (
