@@ -42,7 +42,11 @@ TEMPLATE_PAGES = 4
 # Templates of all hosts are sent to every executor up to this size, and joined by host beyond.
 BROADCAST_BYTES = 16_000_000
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A quote opens a value only right after ``=``; elsewhere it is a letter like others.  A tag that nothing closes reaches to the
+# end of the page, so each part of a page is read once.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S
+)
 _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACE = re.compile(r"\s+")
 
