@@ -25,33 +25,47 @@ BLOCK_WORDS = 2_000_000
 LEAKS_TYPE = "id long, item_id long, item_words int, tiles int, coverage double"
 
 
-def _window_hashes(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows of ``length`` words that hold no marked word."""
-    starts = np.arange(len(words) - length + 1)
-    taken = np.r_[0, np.cumsum(~free)]
-    starts = starts[taken[starts + length] == taken[starts]]
-    base = np.full(length, 0x9E3779B97F4A7C15, dtype=np.uint64)
-    weights = np.cumprod(base, dtype=np.uint64)
-    hashes = np.zeros(len(starts), np.uint64)
-    for k in range(length):
-        hashes += words[starts + k] * weights[k]
-    return starts, mix(hashes)
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+class _RunningHashes:
+    """Karp-Rabin hashes of the windows of a word sequence, each from two running sums."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.r_[np.uint64(0), np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64)]
+        self.shift = _powers(pow(_BASE, -1, 1 << 64), len(words))
+
+    def windows(self, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the windows of ``length`` words that hold no marked word."""
+        taken = np.r_[0, np.cumsum(~free)]
+        starts = np.flatnonzero(taken[length:] == taken[: len(taken) - length])
+        return starts, mix((self.sums[starts + length] - self.sums[starts]) * self.shift[starts])
 
 
 def string_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (start in item, start in text, length) of two word sequences, of ``least`` words or more."""
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
+    item_hashes, text_hashes = _RunningHashes(item), _RunningHashes(text)
     tiles = []
     length = min(len(item), len(text))
     while length >= least:
-        starts, hashes = _window_hashes(item, free_item, length)
-        at_text, text_hashes = _window_hashes(text, free_text, length)
-        shared = np.isin(text_hashes, hashes)
+        starts, hashes = item_hashes.windows(free_item, length)
+        at_text, found = text_hashes.windows(free_text, length)
+        shared = np.isin(found, hashes)
+        if not shared.any():
+            length -= 1
+            continue
         where: dict[int, list[int]] = {}
         for i, h in zip(starts.tolist(), hashes.tolist(), strict=True):
             where.setdefault(h, []).append(i)
         marked = False
-        for j, h in zip(at_text[shared].tolist(), text_hashes[shared].tolist(), strict=True):
+        for j, h in zip(at_text[shared].tolist(), found[shared].tolist(), strict=True):
             if not free_text[j : j + length].all():
                 continue
             for i in where[h]:
