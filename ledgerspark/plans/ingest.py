@@ -193,11 +193,14 @@ def refresh_changed_books(
 ) -> DataFrame:
     """Export the changed books alone, then replace the ledger table with every book's snapshot.
 
-    The new chunks go to the new folder ``published``; with ``snapshots``,
-    which stay as they are, they make up the snapshots from then on.
+    The new chunks are added to those that earlier runs left in the folder
+    ``published``.  With ``snapshots``, which stay as they are, they make up
+    the snapshots so far, so a book is exported again only after a new change.
     """
-    publish_changed(exports, books, snapshots).write.parquet(published)
-    fresh = snapshots.sparkSession.read.schema(snapshots.schema).parquet(published)
+    read = lambda: snapshots.sparkSession.read.schema(snapshots.schema).parquet(published)
+    snapshots.limit(0).write.mode("append").parquet(published)  # the first run finds an empty folder
+    publish_changed(exports, books, snapshots.unionByName(read())).write.mode("append").parquet(published)
+    fresh = read()
     current = CT.current_snapshots(snapshots.unionByName(fresh)).drop("book_id")
     keyed = current.join(books.select("book_id", F.col("snapshot_key").alias("object_key")), "object_key")
     typed = typed_ledger(snapshot_records(keyed, spread_to=spread_target(snapshots)))
@@ -205,7 +208,11 @@ def refresh_changed_books(
 
 
 def changed_books_refresh(spark: SparkSession, data_dir: str, published: str | None = None, table: str | None = None) -> DataFrame:
-    """Refresh the ledger, exporting only the books whose worksheet is newer than their snapshot."""
+    """Refresh the ledger, exporting only the books whose worksheet is newer than their snapshot.
+
+    Give the same folder ``published`` to every run to go on from the exports
+    of earlier runs; by default a run starts from ``csv_snapshots`` alone.
+    """
     exports, books = _exports_and_books(spark, data_dir)
     published = published or work_dir(spark, "changed-snapshots")
     table = table or f"{catalog.default_database(spark)}.{LEDGER_TABLE}"

@@ -200,3 +200,8 @@ def test_only_changed_books_are_exported(spark, scratch):
     left = snapshots.unionByName(spark.read.parquet(f"{scratch}/new"))
     assert ingest.publish_changed(exports, books, left).count() == 0
     assert key(ingest.refresh_changed_books(exports, books, left, f"{scratch}/again", "changed_books.raw_data")) == got
+    # With the same folder, a second run finds what the first one published.
+    published = lambda: spark.read.parquet(f"{scratch}/new").count()
+    before = published()
+    assert key(ingest.refresh_changed_books(exports, books, snapshots, f"{scratch}/new", "changed_books.raw_data")) == got
+    assert published() == before > 0
