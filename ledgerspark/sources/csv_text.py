@@ -2,10 +2,10 @@
 
 A snapshot chunk is a complete CSV document: a header line and data lines,
 comma-separated, double-quote quoting with doubled inner quotes, quoted
-fields may span lines, and lines end in LF or CRLF.  Parsing one such text
-into a grid of cells is the only step done in Python (the standard ``csv``
-module, batched through Arrow); header binding and typing reuse the
-worksheet grid operators and run in the JVM.
+fields may span lines, and lines end in LF or CRLF.  Texts are split by
+regular expressions in Spark, one text at a time, so that memory doesn't grow
+with the number of texts a task reads; header binding and typing reuse the
+worksheet grid operators.
 """
 
 from __future__ import annotations
@@ -13,19 +13,40 @@ from __future__ import annotations
 import csv
 import io
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.operators.spread import spread
 
-GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType(), True), True)
+# A quoted field ends at its closing quote, or with the text if it has none;
+# what stands between that quote and the next comma still belongs to it.
+QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)$'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,\r\n]*+'
+LINE = rf"({FIELD}(?:,{FIELD})*+)(?:\r\n?|\n|\z)"
+
+
+def csv_grid(text: Column | str) -> Column:
+    """The CSV document in ``text`` as an ``array<array<string>>`` grid; blank lines are skipped."""
+    text = F.col(text) if isinstance(text, str) else text
+    lines = F.filter(F.regexp_extract_all(text, F.lit(LINE)), lambda line: line != "")
+    return F.transform(lines, _cells)
+
+
+def _cells(line: Column) -> Column:
+    # With a comma before the first field too, each field is a comma and what follows it.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
+    return F.when(line.contains('"'), F.transform(fields, _cell)).otherwise(F.split(line, ",", -1))
+
+
+def _cell(field: Column) -> Column:
+    """What a field says: without its quotes, and doubled ones in them as one."""
+    quoted = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(quoted, F.regexp_extract(field, QUOTED, 2))).otherwise(field)
 
 
 def parse_csv_text(text: str | None) -> list[list[str]] | None:
-    """Rows of one CSV document; blank lines are skipped."""
+    """The same grid of one text at hand, outside Spark."""
     if text is None:
         return None
     csv.field_size_limit(2**31 - 1)  # a field may be as long as Spark can hold
@@ -33,16 +54,6 @@ def parse_csv_text(text: str | None) -> list[list[str]] | None:
     return [row for row in reader if row]
 
 
-@F.pandas_udf(GRID_TYPE)
-def _csv_grid(texts: pd.Series) -> pd.Series:
-    return texts.map(parse_csv_text)
-
-
-def csv_grid(text: Column | str) -> Column:
-    """The CSV document in ``text`` as an ``array<array<string>>`` grid."""
-    return _csv_grid(F.col(text) if isinstance(text, str) else text)
-
-
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """Chunks of each object key's newest snapshot (latest ``written_at``)."""
     newest = bounded_broadcast(snapshots.groupBy("object_key").agg(F.max("written_at").alias("_newest")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import cells as X
 from ledgerspark.operators.typing import typed_ledger
-from ledgerspark.sources.csv_text import parse_csv_text
+from ledgerspark.sources.csv_text import csv_grid, parse_csv_text
 
 CELLS = [
     "007", "1,200", "1,200.50", "1e3", "12d", "PHP 50", "N/A", "", "1_000", " 42 ", "-0", "+5", "-007.50",
@@ -98,3 +98,11 @@ def test_largest_double_stays_finite(spark):
     df = spark.createDataFrame([("1.7976931348623157e308",)], "v string")
     out = X.normalize_numeric_columns(df, ["v"]).first().v
     assert math.isfinite(float(out))
+
+
+def test_csv_texts_are_split_in_spark(spark):
+    texts = ['a,b\r\n1,"x, ""y""\nz"\n\n', 'a\n"no end, \n', 'a,b\n"x"y"z,q"r\n,\n""\n', "", None]
+    grids = spark.createDataFrame(list(enumerate(texts)), "i int, body string").select("i", csv_grid("body").alias("grid"))
+    assert [r.grid for r in grids.orderBy("i").collect()] == [parse_csv_text(text) for text in texts]
+    # A Python worker would hold the texts and grids of ten thousand rows at once.
+    assert "Python" not in grids._jdf.queryExecution().executedPlan().toString()
