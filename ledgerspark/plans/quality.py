@@ -72,9 +72,14 @@ def near_miss_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows that occur more than once, with the number of copies."""
-    ledger = read_ledger(spark, data_dir)
-    groups = ledger.groupBy(*BOOK_LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Ledger rows that occur more than once, with the number of copies.
+
+    Rows are first counted by a hash, which takes far less memory than whole
+    rows; only those that share theirs with another are then compared whole.
+    """
+    ledger = read_ledger(spark, data_dir).withColumn("_hash", F.xxhash64(*BOOK_LEDGER_COLUMNS))
+    shared = bounded_broadcast(ledger.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2").select("_hash"))
+    groups = ledger.join(shared, "_hash", "left_semi").groupBy(*BOOK_LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2)
 
 
