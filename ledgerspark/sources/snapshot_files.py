@@ -35,6 +35,10 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# A part file is read back by one task, so a task that writes many records
+# deals them over several files.
+FILE_OPTIONS = {**WRITE_OPTIONS, "maxRecordsPerFile": "500000"}
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -88,7 +92,7 @@ def write_snapshot(df: DataFrame, root: str) -> None:
     """Write ``df`` as one CSV snapshot to the store at ``root``, replacing the one before."""
     store = _Store(df.sparkSession, root)
     export = store.new_export()
-    df.write.options(**WRITE_OPTIONS).csv(export)
+    df.write.options(**FILE_OPTIONS).csv(export)
     store.finish(export)
 
 
@@ -102,7 +106,7 @@ def write_snapshots(records: DataFrame, root: str, columns: list[str]) -> None:
     """
     store = _Store(records.sparkSession, root)
     export = store.new_export()
-    records.select(KEY_COLUMN, *columns).write.partitionBy(KEY_COLUMN).options(**WRITE_OPTIONS).csv(export)
+    records.select(KEY_COLUMN, *columns).write.partitionBy(KEY_COLUMN).options(**FILE_OPTIONS).csv(export)
     # Spark names the folders after column and key; renaming them moves no data.
     written = store.files.globStatus(store._path(f"{export}/{KEY_COLUMN}=*")) or []
     with ThreadPoolExecutor(16) as pool:

@@ -205,3 +205,10 @@ def test_only_changed_books_are_exported(spark, scratch):
     before = published()
     assert key(ingest.refresh_changed_books(exports, books, snapshots, f"{scratch}/new", "changed_books.raw_data")) == got
     assert published() == before > 0
+
+
+def test_many_records_of_one_task_are_read_back_by_several(spark, scratch):
+    SF.write_snapshot(spark.range(1_200_000).coalesce(1).select(F.col("id").cast("string").alias("item")), f"{scratch}/store")
+    back = SF.read_snapshot(spark, f"{scratch}/store", ["item"])
+    assert len(back.inputFiles()) == 3
+    assert back.agg(F.count("item"), F.countDistinct("item")).first() == (1_200_000, 1_200_000)
