@@ -14,13 +14,17 @@ are empty fields; outer spaces are kept.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.sources.many_files import listed_in_bulk
+
 KEY_COLUMN = "snapshot_key"
 FINISHED = "_FINISHED"
 
@@ -75,14 +79,28 @@ class _Store:
     def finish(self, export: str) -> None:
         self.files.create(self._path(f"{export}/{FINISHED}")).close()
 
-    def move_to_key(self, folder: str) -> None:
-        """Move the files of ``<export>/snapshot_key=<escaped key>`` to ``<export>/<key>``."""
+    def move_to_keys(self, folders: list[str]) -> None:
+        """Move the files of each ``<export>/snapshot_key=<escaped key>`` to ``<export>/<key>``."""
+        targets = [self._target(folder) for folder in folders]
+        # A folder moves whole, unless its key is also part of another key.
+        shared = {str(parent) for target in targets for parent in PurePosixPath(target).parents}
+        shared |= {target for target, times in Counter(targets).items() if times > 1}
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(self._move, folders, targets, [target not in shared for target in targets]))
+
+    def _target(self, folder: str) -> str:
         source = self._path(folder)
         key = unquote(source.getName().split("=", 1)[1])
         if ".." in key.split("/") or not key.strip("/"):
             raise ValueError(f"snapshot key {key!r} names no folder in the store")
-        target = self._path(f"{source.getParent()}/{key.strip('/')}")
-        self.files.mkdirs(target)
+        return self._path(f"{source.getParent()}/{key.strip('/')}").toUri().getPath()
+
+    def _move(self, folder: str, target: str, whole: bool) -> None:
+        source, target = self._path(folder), self._path(self._path(folder).getParent(), target)
+        self.files.mkdirs(target.getParent() if whole else target)
+        if whole:
+            self.files.rename(source, target)
+            return
         for file in self.files.listStatus(source):
             self.files.rename(file.getPath(), self._path(target, file.getPath().getName()))
         self.files.delete(source, False)
@@ -109,8 +127,7 @@ def write_snapshots(records: DataFrame, root: str, columns: list[str]) -> None:
     records.select(KEY_COLUMN, *columns).write.partitionBy(KEY_COLUMN).options(**FILE_OPTIONS).csv(export)
     # Spark names the folders after column and key; renaming them moves no data.
     written = store.files.globStatus(store._path(f"{export}/{KEY_COLUMN}=*")) or []
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(store.move_to_key, [str(f.getPath()) for f in written]))
+    store.move_to_keys([f.getPath().toString() for f in written])
     store.finish(export)
 
 
@@ -129,7 +146,8 @@ def read_snapshots(spark: SparkSession, root: str, columns: list[str]) -> DataFr
 
 def _read_cells(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup="true").csv(folder)
+    with listed_in_bulk(spark):
+        return spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup="true").csv(folder)
 
 
 def text_cells(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -212,3 +212,19 @@ def test_many_records_of_one_task_are_read_back_by_several(spark, scratch):
     back = SF.read_snapshot(spark, f"{scratch}/store", ["item"])
     assert len(back.inputFiles()) == 3
     assert back.agg(F.count("item"), F.countDistinct("item")).first() == (1_200_000, 1_200_000)
+
+
+def test_a_small_book_is_exported_as_one_file(spark, scratch, monkeypatch):
+    """Exports made up for the test: one book in twelve chunks."""
+    chunks = [(i, 10, "data", T0, [HEADER, record(item=f"{i}")]) for i in range(12)]
+    exports, books = exports_frame(spark, chunks), books_frame(spark, [(10, "data")])
+
+    def files(store):
+        ingest.publish_snapshots(exports, books, store)
+        back = SF.read_snapshots(spark, store, LEDGER_COLUMNS)
+        assert sorted(int(r.item) for r in back.collect()) == list(range(12))
+        return len(back.inputFiles())
+
+    assert files(f"{scratch}/small") == 1
+    monkeypatch.setattr(ingest, "TASK_RECORDS", 2)
+    assert files(f"{scratch}/large") > 1
