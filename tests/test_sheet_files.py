@@ -3,9 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.cells import normalize_numeric_columns
-from ledgerspark.operators.typing import infer_types
+from ledgerspark.operators.typing import BOOLEAN, INTEGER, LONG, NUMBER, _kinds, infer_types
 from ledgerspark.sources import sheets as S
 from ledgerspark.sources import snapshot_files as SF
 
@@ -67,3 +68,9 @@ def test_long_integers_keep_their_digits(spark):
     got = infer_types(text)
     assert [f.dataType.simpleString() for f in got.schema] == ["string", "bigint", "double"]
     assert {r["long"] for r in got.collect()} == {"12345678901234567890", "5"}
+
+
+def test_one_number_holds_all_kinds_of_a_cell(spark):
+    kinds = {"true": BOOLEAN, "007": INTEGER | LONG | NUMBER, "9" * 20: INTEGER | NUMBER, "-1.5e3": NUMBER, "x": 0, " 1": 0, None: None}
+    cells = spark.createDataFrame([(text,) for text in kinds], "cell string")
+    assert {r.cell: r.kinds for r in cells.select("cell", _kinds(F.col("cell")).alias("kinds")).collect()} == kinds
