@@ -24,6 +24,7 @@ from ledgerspark.schema import BOOK_LEDGER_COLUMNS
 from ledgerspark.session import work_dir
 from ledgerspark.sources import catalog
 from ledgerspark.sources import snapshot_files as SF
+from ledgerspark.sources.many_files import read_in_small_tasks
 from ledgerspark.sources.tables import read_ledger, table_path
 
 PERIOD = ["year", "month"]
@@ -36,13 +37,16 @@ def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger as a CSV snapshot, then read it back inferring column types."""
     path = work_dir(spark, "csv_infer_scan") + "/raw_data.csv"
     SF.write_snapshot(read_ledger(spark, data_dir).select(*BOOK_LEDGER_COLUMNS), path)
-    return infer_types(SF.read_snapshot(spark, path, BOOK_LEDGER_COLUMNS))
+    with read_in_small_tasks(spark):
+        return infer_types(SF.read_snapshot(spark, path, BOOK_LEDGER_COLUMNS))
 
 
 def table_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV-inferred ledger into a table, replacing the previous one."""
     table = f"{catalog.default_database(spark)}.inferred_ledger"
-    return catalog.replace_table(csv_infer_scan(spark, data_dir), table)
+    ledger = csv_infer_scan(spark, data_dir)
+    with read_in_small_tasks(spark):
+        return catalog.replace_table(ledger, table)
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

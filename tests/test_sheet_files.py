@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.cells import normalize_numeric_columns
 from ledgerspark.operators.typing import BOOLEAN, INTEGER, LONG, NUMBER, _kinds, infer_types
+from ledgerspark.plans import steps
+from ledgerspark.schema import LEDGER_SCHEMA
 from ledgerspark.sources import sheets as S
 from ledgerspark.sources import snapshot_files as SF
 
@@ -74,3 +76,24 @@ def test_one_number_holds_all_kinds_of_a_cell(spark):
     kinds = {"true": BOOLEAN, "007": INTEGER | LONG | NUMBER, "9" * 20: INTEGER | NUMBER, "-1.5e3": NUMBER, "x": 0, " 1": 0, None: None}
     cells = spark.createDataFrame([(text,) for text in kinds], "cell string")
     assert {r.cell: r.kinds for r in cells.select("cell", _kinds(F.col("cell")).alias("kinds")).collect()} == kinds
+
+
+def test_large_snapshot_files_are_loaded_in_a_task_each(spark, scratch, monkeypatch):
+    """A ledger made up for the test: few, very long texts, exported to four files."""
+    monkeypatch.setitem(SF.FILE_OPTIONS, "maxRecordsPerFile", "18")
+    values = {"year": F.lit(2024), "cost": F.lit(1.5), "item": F.repeat(F.lit("x"), 1_000_000), "book_id": F.col("id")}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA]
+    spark.range(0, 72, 1, 1).select(*columns).write.parquet(f"{scratch}/raw_data.parquet")
+    context, cores = spark.sparkContext, "spark.sql.files.minPartitionNum"
+    context.setJobGroup(scratch, "load")
+    spark.conf.set(cores, "1")  # as if the files were many for each core
+    try:
+        loaded = steps.table_replace_load(spark, scratch)
+        status = context.statusTracker()
+        stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(job).stageIds]
+    finally:
+        spark.conf.unset(cores)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # The column types are found in one pass over the files, and the table is written in another.
+    assert [s.numCompletedTasks for s in stages if s].count(4) == 2
+    assert loaded.agg(F.sum("year"), F.countDistinct("book_id")).first() == (72 * 2024, 72)
