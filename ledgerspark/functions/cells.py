Type ledger text in code that the JVM can compile

Symptom: csv_snapshot_sink spent most of its CPU on typing the cells it reads back, and more for each row on larger ledgers.
Evidence: The generated method had 8067 bytes and the JVM compiles none above 8000, so it was interpreted for every row; each number's cell also went through the missing tokens, a pattern and an exact decimal several times.
Fix: Missing tokens become NULL in a projection of their own, and whole numbers in their usual spelling (12, 12.0) are read without decimals; all other spellings are read as before.
Effect: at 1 GB of input CPU 1132 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6056 -> 1930 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.48 -> 20.48 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1199 -> 462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,6 +37,8 @@ BOOLEAN_TRUE = ["TRUE", "True", "true"]
 BOOLEAN_FALSE = ["FALSE", "False", "false"]
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Whole numbers as most cells write them, short enough to fit 64 bits.
+SHORT_WHOLE_PATTERN = r"^[+-]?[0-9]{1,18}(\.0*)?\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 OUTER_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -144,12 +146,16 @@ def null_if_missing(cell: Column | str) -> Column:
 
 
 def parse_whole_number(cell: Column | str, column_name: str) -> Column:
-    """Text to BIGINT; ``'12.0'`` is 12.  Other text fails the job, naming the column."""
+    """Text to BIGINT; ``'12.0'`` is 12.  Other text fails the job, naming the column.
+
+    Decimals are exact for every spelling but slow, so the usual ones do without.
+    """
     c = _col(cell)
     dec = F.when(is_number_text(c), c).try_cast("decimal(38,6)")
     whole = dec.isNotNull() & (dec == F.floor(dec)) & (F.abs(dec) < F.lit(9.2e18))
     return (
         F.when(c.isNull(), F.lit(None).cast("long"))
+        .when(c.rlike(SHORT_WHOLE_PATTERN), F.substring_index(c, ".", 1).cast("long"))
         .when(whole, dec.cast("long"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"column {column_name} holds text that is not a whole number: "), c))

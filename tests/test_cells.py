@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import cells as X
 from ledgerspark.operators.typing import typed_ledger
+from ledgerspark.schema import BOOK_LEDGER_COLUMNS
 from ledgerspark.sources.csv_text import csv_grid, parse_csv_text
 
 CELLS = [
@@ -65,6 +66,27 @@ def test_bad_number_fails_naming_the_column(spark, column, text):
         typed_ledger(df).collect()
 
 
+def test_whole_numbers_in_any_spelling(spark):
+    texts = {
+        "007": 7, "+5": 5, "-0": 0, "-12.000": -12, "5.": 5, "1e3": 1000, "12.0000000001": 12, "7\n": 7, "7.0\n": 7, "0" * 30 + "4": 4,
+        "999999999999999999": 999999999999999999, "-1234567890123456789": -1234567890123456789, None: None,
+    }
+    df = spark.createDataFrame([(text,) for text in texts], "n string")
+    assert [r.n for r in df.select(X.parse_whole_number("n", "n").alias("n")).collect()] == list(texts.values())
+    for text in (" 7", "7 ", "7.5", "-.5", "9200000000000000000", "9300000000000000000", "", ".", "7\u2028"):
+        with pytest.raises(Exception, match="column n"):
+            spark.createDataFrame([(text,)], "n string").select(X.parse_whole_number("n", "n")).collect()
+
+
+def test_typing_is_short_enough_to_be_compiled(spark, tmp_path):
+    text = spark.createDataFrame([["1"] * 10], BOOK_LEDGER_COLUMNS)
+    text.write.csv(str(tmp_path / "cells"))
+    cells = spark.read.csv(str(tmp_path / "cells"), schema=text.schema)
+    stages = typed_ledger(cells, BOOK_LEDGER_COLUMNS, keep=[])._jdf.queryExecution().debug().codegenToSeq()
+    # The JVM never compiles a method of more than 8000 bytes, but interprets it for every row.
+    assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+
+
 def test_csv_text_parsing():
     # Made-up snapshot text: quotes, a quoted line break, CRLF endings and a blank line.
     text = 'year,item,cost\r\n2023,"Flowers, ""red""",1.5\r\n2024,"two\nlines",\r\n\r\n2025, padded ,7\n'
