@@ -25,15 +25,21 @@ RECEIVED = ["book_id", "received_on", "to_account", "received"]
 
 
 def _size_class(amount: F.Column) -> F.Column:
-    """Amounts in steps of a tenth; an amount and 98 percent of it lie in the same class or in neighbouring ones."""
-    return F.floor(F.log(amount.cast("double")) / F.log(F.lit(1.1))).cast("int")
+    """Amounts in steps of a twentieth; an amount and 98 percent of it lie in the same class or in neighbouring ones."""
+    return F.floor(F.log(amount.cast("double")) / F.log(F.lit(1.05))).cast("int")
+
+
+def _day_block(day: F.Column) -> F.Column:
+    """Days, counted from any date, in blocks so long that a transfer starts and ends in the same or in neighbouring ones."""
+    return F.floor(day / (MOST_DAYS + 1)).cast("int")
 
 
 def transfer_candidates(ledger: DataFrame) -> DataFrame:
     """Every expense and income of a book that may be one transfer, equal rows counted in ``n_left`` and ``n_right``.
 
-    Each expense looks only at the days and size classes where its income can
-    be, so a busy book is spread over all its days and amounts.
+    Each income looks only at the blocks of days and the size classes where its
+    expense can be, so a busy book is spread over all its days and amounts.
+    Incomes are the ones repeated for this, as a household has fewer of them.
     """
     rows = classified_rows(ledger).select(
         "book_id", "binary_type", K.to_date().alias("date"), tidy_name(F.col("source")).alias("account"), M.exact().alias("amount")
@@ -43,13 +49,15 @@ def transfer_candidates(ledger: DataFrame) -> DataFrame:
     side = lambda label, names, count: groups.where(F.col("binary_type") == label).select(
         *[F.col(c).alias(name) for c, name in zip(("book_id", "date", "account", "amount"), names, strict=True)], F.col("count").alias(count)
     )
-    low, high = F.col("sent") * F.lit(LEAST_PERCENT / 100 - 1e-9), F.col("sent") * F.lit(1 + 1e-9)
-    sent = side(C.EXPENSES, SENT, "n_left").withColumn("size", F.explode(F.sequence(_size_class(low), _size_class(high))))
-    sent = sent.withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(MOST_DAYS)))).withColumn("received_on", F.date_add("sent_on", F.col("days")))
-    received = side(C.INCOME, RECEIVED, "n_right").withColumn("size", _size_class(F.col("received")))
-    pairs = sent.join(received, ["book_id", "received_on", "size"])
+    sent = side(C.EXPENSES, SENT, "n_left").withColumn("block", _day_block(F.unix_date("sent_on"))).withColumn("size", _size_class(F.col("sent")))
+    received = side(C.INCOME, RECEIVED, "n_right")
+    day, low, high = F.unix_date("received_on"), F.col("received") * F.lit(1 - 1e-9), F.col("received") * F.lit(100 / LEAST_PERCENT + 1e-9)
+    received = received.withColumn("block", F.explode(F.sequence(_day_block(day - MOST_DAYS), _day_block(day))))
+    received = received.withColumn("size", F.explode(F.sequence(_size_class(low), _size_class(high))))
+    pairs = sent.join(received, ["book_id", "block", "size"]).withColumn("days", F.date_diff("received_on", "sent_on"))
     enough = F.col("received") * 100 >= F.col("sent") * LEAST_PERCENT
-    return pairs.where((F.col("received") <= F.col("sent")) & enough & (F.col("from_account") != F.col("to_account"))).select(
+    fits = F.col("days").between(0, MOST_DAYS) & (F.col("received") <= F.col("sent")) & enough
+    return pairs.where(fits & (F.col("from_account") != F.col("to_account"))).select(
         *SENT, *RECEIVED[1:], "days", (F.col("sent") - F.col("received")).alias("kept"), "n_left", "n_right"
     )
 

@@ -5,7 +5,7 @@ import random
 from decimal import Decimal
 
 from ledgerspark.functions.categories import EXPENSE_TYPES, INCOME_TYPES
-from ledgerspark.plans.transfers import find_transfers
+from ledgerspark.plans.transfers import find_transfers, transfer_candidates
 from ledgerspark.schema import LEDGER_SCHEMA
 from ledgerspark.sources.tables import read_ledger
 
@@ -56,3 +56,24 @@ def test_equals_taking_every_candidate_in_turn(spark):
 def test_equals_plain_version_on_a_ledger(spark, data_root):
     ledger = read_ledger(spark, f"{data_root}/sf0.001").where("book_id % 3 = 0")
     assert sorted(map(tuple, find_transfers(ledger).collect())) == plain_transfers([r.asDict() for r in ledger.collect()])
+
+
+def test_finds_transfers_across_all_borders_of_days_and_sizes(spark):
+    rows, expected = [], []
+    for i, amount in enumerate([0.01, 1.0, 1.05, 1.06, 99.5, 1234.5, 7_000_000.0]):
+        for start in range(8):
+            for days in range(-1, 5):
+                for percent in (97.9, 98, 99, 100, 100.1):
+                    book, sent_on = len(rows) // 2, dt.date(1969, 12, 27) + dt.timedelta(start + 400 * i)
+                    received_on, received = sent_on + dt.timedelta(days), round(amount * percent / 100, 6)
+                    rows.append((sent_on.year, sent_on.month, sent_on.day, "x", "BILLS", amount, None, None, "bank", book))
+                    rows.append((received_on.year, received_on.month, received_on.day, "x", "SALARY", received, None, None, "cash", book))
+                    if 0 <= days <= 3 and 98 <= percent <= 100:
+                        expected.append((book, sent_on, "bank", amount, received_on, "cash", received))
+    assert sorted(map(tuple, find_transfers(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect())) == expected
+
+
+def test_repeats_incomes_only_to_find_candidates(spark, data_root):
+    plan = transfer_candidates(read_ledger(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    sides = [[line for line in plan.splitlines() if line.lstrip().startswith(":") == left] for left in (True, False)]
+    assert [any("Generate explode" in line for line in side) for side in sides] == [False, True]
